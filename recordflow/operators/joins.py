@@ -1,0 +1,28 @@
+"""Joins against small tables, broadcast only after their size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 100_000
+"""Largest number of rows a side may have to be broadcast by these helpers."""
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` when it is proven small.
+
+    The row count of ``small`` is measured first. At or under ``max_rows`` it
+    is broadcast, so ``big`` is not shuffled; above it the join is left to
+    the planner (a shuffled sort-merge join, which adaptive execution may
+    still turn into a broadcast at run time).
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
