@@ -53,3 +53,41 @@ def cell_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_table(spark, tables_dir, "stored_cells")
     incoming = incoming_telemetry_cells(spark, tables_dir)
     return merge_into(stored, incoming, scratch_dir(spark, "current_cells"))
+
+
+def declared_table_families(families: DataFrame, table_name: str) -> dict[str, int]:
+    """The declared families of a table with the versions each keeps."""
+    from recordflow.operators.cells import FAMILY_LIMIT, table_families
+
+    rows = table_families(families, table_name).limit(FAMILY_LIMIT + 1).collect()
+    if len(rows) > FAMILY_LIMIT:
+        raise ValueError(f"table {table_name} declares more than {FAMILY_LIMIT} families")
+    return {r["family"]: int(r["max_versions"]) for r in rows}
+
+
+def create_tables(spark: SparkSession, families: DataFrame, names: list[str], root: str) -> dict:
+    """Create each named cell table under ``root`` with its declared families."""
+    from recordflow.streaming.cell_table import create_cell_table
+
+    return {
+        n: create_cell_table(spark, n, f"{root.rstrip('/')}/{n}", declared_table_families(families, n))
+        for n in names
+    }
+
+
+def cell_table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the vehicle and alert cell tables, twice, and read their
+    declared families back from a new session."""
+    from recordflow.streaming.cell_table import open_cell_table, table_families_frame
+
+    families = read_table(spark, tables_dir, "cell_families")
+    names = ["vehicle_cells", "alert_cells"]
+    root = scratch_dir(spark, "cell_tables")
+    create_tables(spark, families, names, root)
+    create_tables(spark, families, names, root)
+    fresh = spark.newSession()
+    frames = [table_families_frame(fresh, open_cell_table(fresh, n, f"{root}/{n}")) for n in names]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -175,3 +175,30 @@ def write_titles(titles: DataFrame, path: str) -> DataFrame:
 def text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extracted titles written to a text folder and read back as lines."""
     return write_titles(title_lines(spark, tables_dir), scratch_dir(spark, "titles"))
+
+
+def extract_titles(spark: SparkSession, path: str) -> DataFrame:
+    """Titles of the export files under ``path``, read as text lines."""
+    from recordflow.sources.text import text_scan
+
+    return fac.titles(text_scan(spark, path))
+
+
+def count_agencies(spark: SparkSession, path: str, rejects_path: str) -> DataFrame:
+    """Lines per agency of the tab-separated export files under ``path``.
+
+    Tab-only lines are written to ``rejects_path`` with their reason.
+    """
+    from recordflow.sources.text import text_scan
+
+    tagged = fac.key_ones(text_scan(spark, path))
+    good, _ = divert(tagged, rejects_path)
+    return fac.count_by_key(good)
+
+
+def regional_totals_from_files(spark: SparkSession, path: str, prefix: str = fac.DEFAULT_PROVINCE,
+                               threshold: int = fac.DEFAULT_THRESHOLD) -> DataFrame:
+    """Regional camera totals of the headerless CSV export files under ``path``."""
+    from recordflow.sources.text import csv_scan
+
+    return fac.regional_totals(csv_scan(spark, path), prefix, threshold)
