@@ -150,3 +150,27 @@ def test_create_twice_keeps_families(spark, scratch):
     create_cell_table(spark, "twice_cells", loc, {"driverInfo": 1})
     again = create_cell_table(spark, "twice_cells", loc, {"other": 5})
     assert again.families == {"driverInfo": 1}
+
+
+def test_listing_event_stream_logs_changes_and_replays_safely(spark, scratch):
+    from test_operators import _listings
+
+    from recordflow.operators.changes import change_report
+    from recordflow.streaming.file_events import ListingEventWriter, listing_event_stream, logged_events
+
+    listings = _listings(spark)
+    folder, ck = os.path.join(scratch, "listings"), os.path.join(scratch, "ck")
+    events, state = os.path.join(scratch, "events"), os.path.join(scratch, "state")
+    for snapshot in (1, 2, 3):
+        listings.where(F.col("snapshot_id") == snapshot).coalesce(1).write.mode("append").parquet(folder)
+        await_bounded(listing_event_stream(spark, folder, events, state, ck, ONCE))
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.select(
+            "from_snapshot", "to_snapshot", "path", "event_type", "old_length", "new_length").collect())
+
+    want = rows(change_report(listings))
+    assert rows(logged_events(spark, events)) == want
+    last = spark.read.parquet(events).agg(F.max("batch_id")).collect()[0][0]
+    ListingEventWriter(events, state)(listings.where(F.col("snapshot_id") == 3), last)
+    assert rows(logged_events(spark, events)) == want
