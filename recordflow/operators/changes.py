@@ -10,9 +10,9 @@ the same folders gives, per path:
 * ``METADATA`` - in both, equal length, different mtime (either way).
 
 Unchanged paths give nothing, and a rename shows as UNLINK plus CREATE.
-All consecutive pairs of a series of listings are compared by one full
-outer join on ``(path, pair)``, so the work is one shuffle of the listings
-however many snapshots there are.
+All consecutive pairs of a series of listings are compared at once, by
+one aggregate on ``(pair, path)``, so the work is one shuffle of the
+listings however many snapshots there are.
 """
 
 from __future__ import annotations
@@ -50,10 +50,15 @@ def diff_listings(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def snapshot_order(listings: DataFrame) -> DataFrame:
-    """Each snapshot with its successor in time order: ``snapshot_id, next_snapshot``."""
+    """Each snapshot with its neighbours in time order:
+    ``snapshot_id, prev_snapshot, next_snapshot``. One row per snapshot."""
     snaps = listings.groupBy("snapshot_id").agg(F.min("taken_at").alias("taken_at"))
     w = Window.orderBy("taken_at", "snapshot_id")
-    return snaps.select("snapshot_id", F.lead("snapshot_id").over(w).alias("next_snapshot"))
+    return snaps.select(
+        "snapshot_id",
+        F.lag("snapshot_id").over(w).alias("prev_snapshot"),
+        F.lead("snapshot_id").over(w).alias("next_snapshot"),
+    )
 
 
 def change_report(listings: DataFrame) -> DataFrame:
@@ -62,29 +67,36 @@ def change_report(listings: DataFrame) -> DataFrame:
     ``listings`` has ``snapshot_id, taken_at, path, length, mtime``;
     identical repeated rows count once. Returns ``from_snapshot,
     to_snapshot, path, event_type, old_length, new_length``.
+
+    Each listing row is the earlier side of the pair that starts at its
+    snapshot and the later side of the pair that ends there, so it is
+    emitted once for each, and one aggregate per ``(pair, path)`` brings
+    the two sides together. The listings are read once and shuffled once,
+    with repeated rows combined before the shuffle.
     """
-    rows = listings.select("snapshot_id", "taken_at", "path", "length", "mtime").dropDuplicates()
+    rows = listings.select("snapshot_id", "taken_at", "path", "length", "mtime")
     order = snapshot_order(rows)
-    pairs = order.where(F.col("next_snapshot").isNotNull())
-    # Each listing row appears as the earlier side of its pair and as the
-    # later side of the pair before it.
-    old = join_small(rows, pairs, "snapshot_id").select(
-        F.col("snapshot_id").alias("from_snapshot"), F.col("next_snapshot").alias("to_snapshot"), "path",
-        F.col("length").alias("old_length"), F.col("mtime").alias("old_mtime"),
-    )
-    prev = pairs.select(F.col("snapshot_id").alias("from_snapshot"), F.col("next_snapshot").alias("snapshot_id"))
-    new = join_small(rows, prev, "snapshot_id").select(
-        "from_snapshot", F.col("snapshot_id").alias("to_snapshot"), "path",
-        F.col("length").alias("new_length"), F.col("mtime").alias("new_mtime"),
+    sides = join_small(rows, order, "snapshot_id").select(
+        "path",
+        F.explode(F.array(
+            F.struct(F.lit(True).alias("old"), F.col("snapshot_id").alias("f"), F.col("next_snapshot").alias("t"),
+                     "length", "mtime"),
+            F.struct(F.lit(False).alias("old"), F.col("prev_snapshot").alias("f"), F.col("snapshot_id").alias("t"),
+                     "length", "mtime"),
+        )).alias("s"),
+    ).where(F.col("s.f").isNotNull() & F.col("s.t").isNotNull())
+    state = F.struct(F.col("s.length").alias("length"), F.col("s.mtime").alias("mtime"))
+    paired = sides.groupBy(F.col("s.f").alias("from_snapshot"), F.col("s.t").alias("to_snapshot"), "path").agg(
+        F.max(F.when(F.col("s.old"), state)).alias("o"),
+        F.max(F.when(~F.col("s.old"), state)).alias("n"),
     )
-    j = old.join(new, ["from_snapshot", "to_snapshot", "path"], "full")
-    event = classify_change(F.col("old_length"), F.col("new_length"), F.col("old_mtime"), F.col("new_mtime"))
+    event = classify_change(F.col("o.length"), F.col("n.length"), F.col("o.mtime"), F.col("n.mtime"))
     return (
-        j.withColumn("event_type", event)
+        paired.withColumn("event_type", event)
         .where(F.col("event_type").isNotNull())
         .select(
             F.col("from_snapshot").cast("int"), F.col("to_snapshot").cast("int"), "path", "event_type",
-            "old_length", "new_length",
+            F.col("o.length").alias("old_length"), F.col("n.length").alias("new_length"),
         )
     )
 

@@ -40,7 +40,8 @@ def sequence_keys(
     get consecutive numbers in either order. The numbering does not depend
     on how ``df`` is partitioned.
     """
-    bucket = F.floor(F.col(position) / F.lit(bucket_size)).alias("_bucket")
+    # Integer division, exact for any BIGINT position.
+    bucket = F.expr(f"`{position}` div {int(bucket_size)}").alias("_bucket")
     keyed = df.withColumn("_bucket", bucket)
     keys = [*lead, "_bucket"]
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
