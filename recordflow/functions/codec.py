@@ -22,8 +22,16 @@ def decode_utf8(c: Column | str) -> Column:
 
 
 def render_message(first: Column | str, second: Column | str) -> Column:
-    """``KafkaMessage(first=..., second=...)`` with null printed as ``null``."""
-    return F.format_string(MESSAGE_FORMAT, _col(first), _col(second))
+    """``KafkaMessage(first=..., second=...)`` with null printed as ``null``.
+
+    Built by concatenation rather than a format string, which would run a
+    formatter per row; the text is the same as ``MESSAGE_FORMAT`` gives.
+    """
+    null = F.lit("null")
+    return F.concat(
+        F.lit("KafkaMessage(first="), F.coalesce(_col(first), null),
+        F.lit(", second="), F.coalesce(_col(second), null), F.lit(")"),
+    )
 
 
 def int_bytes(n: Column | str, width: int = 4) -> Column:

@@ -43,7 +43,11 @@ def split_fields(c: Column | str, delimiter: str = ",") -> Column:
     """
     s = _col(c)
     d = regex_quote(delimiter)
-    trimmed = F.regexp_replace(s, f"(?:{d})+\\z", "")
+    if len(delimiter) == 1:
+        # A one-character delimiter is trimmed without a regular expression.
+        trimmed = F.rtrim(s, F.lit(delimiter))
+    else:
+        trimmed = F.regexp_replace(s, f"(?:{d})+\\z", "")
     return (
         F.when(s == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
@@ -69,7 +73,10 @@ def first_tab_field(c: Column | str) -> Column:
 
 def is_only(c: Column | str, delimiter: str) -> Column:
     """True for a non-empty string made only of the delimiter."""
-    return _col(c).rlike(f"^(?:{regex_quote(delimiter)})+\\z")
+    s = _col(c)
+    if len(delimiter) == 1:
+        return (s != "") & (F.rtrim(s, F.lit(delimiter)) == "")
+    return s.rlike(f"^(?:{regex_quote(delimiter)})+\\z")
 
 
 def is_non_blank(c: Column | str) -> Column:

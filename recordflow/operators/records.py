@@ -106,17 +106,22 @@ def message_cells(decoded: DataFrame, on_error: str = "fail") -> DataFrame:
     (trailing empty fields dropped, white space kept). Returns the position
     columns, ``family``, ``qualifier`` and ``cell_value``.
     """
-    rendered = split_fields(render_message("key", "value"))
+    # The rendering always ends in ")", so it has no trailing empty fields:
+    # its fields are the plain comma split, field 3 lies between the third
+    # and fourth comma, and it has four fields when it has three commas.
+    rendered = render_message("key", "value")
+    n_commas = F.length(rendered) - F.length(F.replace(rendered, F.lit(","), F.lit("")))
     reason = first_reason(
         (F.col("value").isNull(), "null_payload"),
         (is_only("value", ","), "no_fields"),
-        (F.size(rendered) < 4, "too_few_fields"),
+        (n_commas < 3, "too_few_fields"),
     )
+    field3 = F.substring_index(F.substring_index(rendered, ",", 4), ",", -1)
     out = decoded.select(
         *POSITION,
         F.lit(MESSAGE_FAMILY).alias("family"),
         F.lit(MESSAGE_QUALIFIER).alias("qualifier"),
-        field_at(rendered, 3).alias("cell_value"),
+        F.when(n_commas >= 3, field3).alias("cell_value"),
         reason.alias(REASON),
     )
     return apply_on_error(out, on_error, "record")

@@ -120,10 +120,11 @@ class CellBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
+        tagged = None
         try:
             decoded = decode_records(batch)
             self.previews(decoded)
-            tagged = tag_cells(decoded, self.table, self.options.layout)
+            tagged = tag_cells(decoded, self.table, self.options.layout).persist()
             if self.options.on_error == "fail":
                 bad = tagged.where(F.col(REASON).isNotNull()).select(*ORDER_LEAD, ORDER_POSITION, REASON).limit(1)
                 first_bad = bad.collect()
@@ -148,6 +149,8 @@ class CellBatchWriter:
                 cells.unpersist()
             self._last = {"batch_id": batch_id, "version": last}
         finally:
+            if tagged is not None:
+                tagged.unpersist()
             batch.unpersist()
 
 
