@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.codec import decode_utf8, int_bytes
 from recordflow.operators import profiles
 from recordflow.operators.cells import undeclared_family_cells as undeclared
+from recordflow.operators.delivery import late_records, lateness_profile, retry_report
 from recordflow.operators.outcomes import REASON, divert
 from recordflow.operators.records import (
     decode_records,
@@ -147,3 +148,17 @@ def undeclared_family_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = telemetry_payload_cells(spark, tables_dir)
     families = read_table(spark, tables_dir, "cell_families")
     return undeclared(cells, families, VEHICLE_TABLE).select("src_partition", "src_offset", "row_key", "family")
+
+
+def late_record_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: rows, rows whose time lies behind a record already
+    delivered at a lower offset, and the greatest such lag in seconds."""
+    raw = read_table(spark, tables_dir, "topic_records").select("topic", "partition", "offset", "timestamp")
+    return lateness_profile(late_records(raw))
+
+
+def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and decoded key with any repeat: rows, distinct positions,
+    redeliveries of one position, and payloads sent again at a later offset."""
+    report = retry_report(decoded_records(spark, tables_dir))
+    return report.where((F.col("n_redelivered") > 0) | (F.col("n_repeated") > 0))

@@ -199,3 +199,42 @@ def test_diff_listings_pair(spark):
         ls.where("snapshot_id = 1"), ls.where("snapshot_id = 2").dropDuplicates()).collect()}
     assert got == {("/in/gone", "UNLINK"), ("/in/grow", "APPEND"), ("/in/new", "CREATE"),
                    ("/in/shrink", "TRUNCATE"), ("/in/touch", "METADATA")}
+
+
+def test_late_records_equal_a_whole_partition_window(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    from recordflow.operators.delivery import late_records, lateness_profile
+
+    base = dt.datetime(2026, 3, 2)
+    rows = []
+    for p in range(2):
+        for off in range(0, 200):
+            jitter = -3600 * (off % 17 == 0) * (1 + off % 5)  # some records run behind
+            rows.append(("t", p, off, base + dt.timedelta(seconds=10 * off + jitter)))
+    rows.append(("t", 0, 5, rows[5][3]))  # a redelivered copy
+    df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    got = late_records(df, bucket_size=8)
+    w = Window.partitionBy("topic", "partition").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("prior_max_ts", F.max("timestamp").over(w))
+    key = ["topic", "partition", "offset", "timestamp", "prior_max_ts"]
+    assert sorted(tuple(r) for r in got.select(*key).collect()) == sorted(tuple(r) for r in want.select(*key).collect())
+    profile = {r["partition"]: (r["n_rows"], r["n_late"]) for r in lateness_profile(got).collect()}
+    assert profile[1][0] == 200 and profile[1][1] > 0
+
+
+def test_retry_report_counts_redeliveries_and_retries(spark):
+    from recordflow.operators.delivery import retry_report
+
+    rows = [
+        ("t", "k1", "a", 0, 1), ("t", "k1", "a", 0, 1),   # one position delivered twice
+        ("t", "k1", "a", 0, 7),                           # the same payload sent again later
+        ("t", "k1", "b", 1, 2),
+        ("t", None, None, 2, 3), ("t", None, None, 2, 4),
+    ]
+    df = spark.createDataFrame(rows, "topic STRING, key STRING, value STRING, src_partition INT, src_offset BIGINT")
+    got = {r["key"]: (r["n_rows"], r["n_positions"], r["n_redelivered"], r["n_repeated"])
+           for r in retry_report(df).collect()}
+    assert got == {"k1": (4, 3, 1, 1), None: (2, 2, 0, 1)}
