@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.codec import int_bytes
 
-DEFAULT_BUCKET_SIZE = 1 << 16
+DEFAULT_BUCKET_SIZE = 1 << 20
+"""Rows per bucket: small enough that a hot source partition is spread over
+many tasks, large enough that the bucket table - one row per bucket, given
+its running sum in one task - stays near a million rows for 10^12 records."""
 INT32_MAX = 2_147_483_647
 
 

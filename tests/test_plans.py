@@ -16,8 +16,10 @@ def plan(df) -> str:
 
 
 def final_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The adaptive plan as it ran (small test tables only: the rows are collected)."""
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.split("== Initial Plan ==")[0]
 
 
 def exchanges(text: str) -> int:
