@@ -137,16 +137,14 @@ class CellBatchWriter:
                 rejects.write.mode("overwrite").parquet(f"{self.options.rejects_path}/batch_id={batch_id}")
             good = tagged.where(F.col(REASON).isNull()).drop(REASON)
             start = self._start(spark, batch_id)
-            cells = number_cells(good, start, self.options.layout, self.options.key_width).persist()
-            try:
-                stats = cells.agg(F.count(F.lit(1)).alias("n"), F.max("version").alias("v")).collect()[0]
-                n_cells = int(stats["n"])
-                last = int(stats["v"]) if n_cells else start
-                if n_cells:
-                    self.table.overwrite_batch(spark, cells, batch_id)
-                    self.table.record_batch(spark, batch_id, last, n_cells)
-            finally:
-                cells.unpersist()
+            # Numbers are dense, so the batch's last version is its start plus
+            # its accepted rows; the cells themselves are computed once, by the write.
+            n_cells = good.count()
+            last = start + n_cells
+            if n_cells:
+                cells = number_cells(good, start, self.options.layout, self.options.key_width)
+                self.table.overwrite_batch(spark, cells, batch_id)
+                self.table.record_batch(spark, batch_id, last, n_cells)
             self._last = {"batch_id": batch_id, "version": last}
         finally:
             if tagged is not None:
@@ -170,16 +168,22 @@ def start_cell_ingest(
     preview_rows: int = 10,
     preview_payloads: bool = False,
     query_name: str | None = None,
+    max_offsets_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start streaming ``topics`` into ``table``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default is a
-    3-second processing-time trigger. The checkpoint must be the one the
+    3-second processing-time trigger. ``max_offsets_per_trigger`` (broker)
+    or ``max_files_per_trigger`` (files) bound the size of a micro-batch. The checkpoint must be the one the
     table was first written with (or the table must be empty).
     """
     options = IngestOptions(layout, key_width, on_error, rejects_path, preview_rows, True, preview_payloads)
     table.claim(spark, checkpoint)
-    stream = topic_stream(spark, topics, bootstrap_servers, source_path, starting_offsets)
+    stream = topic_stream(
+        spark, topics, bootstrap_servers, source_path, starting_offsets,
+        max_files_per_trigger=max_files_per_trigger, max_offsets_per_trigger=max_offsets_per_trigger,
+    )
     writer = stream.writeStream.foreachBatch(CellBatchWriter(table, options)).option(
         "checkpointLocation", checkpoint
     )

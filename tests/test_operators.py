@@ -238,3 +238,17 @@ def test_retry_report_counts_redeliveries_and_retries(spark):
     got = {r["key"]: (r["n_rows"], r["n_positions"], r["n_redelivered"], r["n_repeated"])
            for r in retry_report(df).collect()}
     assert got == {"k1": (4, 3, 1, 1), None: (2, 2, 0, 1)}
+
+
+def test_four_byte_row_keys_fail_past_int_max_and_wide_keys_do_not(spark):
+    import pytest
+
+    from recordflow.operators.sequence import checked_row_key
+
+    df = spark.createDataFrame([(2147483647,), (2147483648,)], "seq BIGINT")
+    wide = [bytes(r["k"]).hex() for r in df.select(checked_row_key("seq", 8).alias("k")).collect()]
+    assert wide == ["000000007fffffff", "0000000080000000"]
+    ok = df.where("seq <= 2147483647").select(checked_row_key("seq", 4).alias("k")).collect()
+    assert bytes(ok[0]["k"]).hex() == "7fffffff"
+    with pytest.raises(Exception, match="exceeds 4-byte row keys"):
+        df.select(checked_row_key("seq", 4).alias("k")).collect()
