@@ -166,9 +166,13 @@ def title_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_approx(title_lines(spark, tables_dir), "title", "n_titles")
 
 
-def write_titles(titles: DataFrame, path: str) -> DataFrame:
-    """Write titles to a text folder, one line each, and read the folder back."""
-    titles.select(F.col("title").alias("value")).write.mode("overwrite").text(path)
+def write_titles(titles: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write titles to a text folder, one line each, and read the folder back.
+
+    An existing folder is an error unless ``mode`` says otherwise
+    (``"overwrite"``, ``"append"``).
+    """
+    titles.select(F.col("title").alias("value")).write.mode(mode).text(path)
     return titles.sparkSession.read.text(path)
 
 
