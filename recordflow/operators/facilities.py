@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.numbers import lenient_int
 from recordflow.functions.text import (
+    WHITESPACE_CLASS,
     field_at,
     first_field,
     first_tab_field,
@@ -165,3 +166,33 @@ def quarantine_reason(line: Column | str) -> Column:
         (count.isNull() | (count < 0), "bad_count"),
         (lenient_int("_c13").isNull(), "bad_code"),
     )
+
+
+def trim_blank(c: Column | str) -> Column:
+    """Remove leading and trailing Java white space (tab, U+3000 and the like)."""
+    s = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(s, f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+\\z", "")
+
+
+def name_variants(keys: DataFrame, key: str = "key") -> DataFrame:
+    """Names that occur in more than one spelling once case and surrounding
+    white space are ignored: ``agency`` (trimmed, lower-cased), ``n_lines``,
+    ``n_variants`` and the least and greatest spelling. Null keys are skipped.
+
+    One aggregate per normalised name, with the distinct spellings counted
+    per name and spelling first, so a hot name is reduced inside each task.
+    """
+    named = keys.where(F.col(key).isNotNull()).select(
+        lowercase(trim_blank(key)).alias("agency"), F.col(key).alias("variant")
+    )
+    per_variant = named.groupBy("agency", "variant").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_variant.groupBy("agency")
+        .agg(
+            F.sum("n").cast("long").alias("n_lines"),
+            F.count(F.lit(1)).cast("long").alias("n_variants"),
+            F.min("variant").alias("first_variant"),
+            F.max("variant").alias("last_variant"),
+        )
+        .where(F.col("n_variants") > 1)
+    )

@@ -80,6 +80,14 @@ def key_ones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good.select("line_id", "key", F.col("n").cast("int"))
 
 
+def agency_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agencies of the tab-separated exports whose lines are split across
+    spellings that differ only in case or surrounding white space; tab-only
+    lines have no agency and are left out."""
+    keys = fac.key_ones(tsv_lines(spark, tables_dir)).where(F.col(REASON).isNull())
+    return fac.name_variants(keys)
+
+
 def agency_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per agency counted per export file, written, then merged.
 

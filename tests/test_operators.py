@@ -252,3 +252,12 @@ def test_four_byte_row_keys_fail_past_int_max_and_wide_keys_do_not(spark):
     assert bytes(ok[0]["k"]).hex() == "7fffffff"
     with pytest.raises(Exception, match="exceeds 4-byte row keys"):
         df.select(checked_row_key("seq", 4).alias("k")).collect()
+
+
+def test_name_variants_ignore_case_and_java_white_space(spark):
+    keys = spark.createDataFrame(
+        [("City Hall",), (" city hall\t",), ("City Hall",), ("Park",), ("　",), ("",), (None,), ("A ",)],
+        "key STRING",
+    )
+    got = {tuple(r) for r in fac.name_variants(keys).collect()}
+    assert got == {("city hall", 3, 2, " city hall\t", "City Hall"), ("", 2, 2, "", "　")}
