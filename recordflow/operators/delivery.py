@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.operators.sequence import bucket_keys
+
 DEFAULT_BUCKET_SIZE = 1 << 16
 
 
@@ -32,13 +34,14 @@ def late_records(
     at a lower ``position`` in the same ``lead`` group (null for the first),
     and ``lag_seconds``, how far its own time lies behind that (0 when not
     behind)."""
-    keys = [*lead, "_bucket"]
-    bucketed = records.withColumn("_bucket", F.expr(f"`{position}` div {int(bucket_size)}"))
-    per_bucket = bucketed.groupBy(*keys).agg(F.max(time).alias("_bucket_max"))
-    before = Window.partitionBy(*lead).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    keyed, keys, _ = bucket_keys(records, list(lead), position, bucket_size)
+    lead_keys, bucket = keys[:-2], keys[-2:]
+    per_bucket = keyed.groupBy(*keys).agg(F.max(time).alias("_bucket_max"))
+    bucket_order = [F.col(bucket[0]).desc(), F.col(bucket[1]).asc()]
+    before = Window.partitionBy(*lead_keys).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, F.max("_bucket_max").over(before).alias("_carry"))
     within = Window.partitionBy(*keys).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
-    prior = bucketed.withColumn("_within", F.max(time).over(within))
+    prior = keyed.withColumn("_within", F.max(time).over(within))
     joined = prior.join(carry, keys)
     prior_max = F.greatest("_carry", "_within")
     lag = F.unix_micros(prior_max) - F.unix_micros(F.col(time))

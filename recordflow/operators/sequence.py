@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordflow.functions.codec import int_bytes
 
@@ -29,6 +30,45 @@ its running sum in one task - stays near a million rows for 10^12 records."""
 INT32_MAX = 2_147_483_647
 
 
+def _filler(dtype: T.DataType) -> Column:
+    """A non-null stand-in of a column's type, used beside a null flag."""
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BinaryType):
+        return F.lit(bytearray())
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.timestamp_seconds(F.lit(0)).cast(dtype)
+    if isinstance(dtype, T.DateType):
+        return F.to_date(F.lit("1970-01-01"))
+    if isinstance(dtype, T.NumericType):
+        return F.lit(0).cast(dtype)
+    raise TypeError(f"cannot order by a column of type {dtype.simpleString()}")
+
+
+def bucket_keys(df: DataFrame, lead: list[str], position: str, bucket_size: int):
+    """Add non-null grouping keys for ``(lead..., position div bucket_size)``.
+
+    Each key column ``k`` becomes a flag ``k is null`` and ``k`` with nulls
+    replaced, so that grouping and joining on the keys keeps rows with null
+    keys, and ordering by the returned expressions (flag descending, value
+    ascending) puts nulls first, as Spark's ascending order does. Returns
+    ``(frame, key columns, order expressions)``.
+    """
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    cols, keys, order = [], [], []
+    # Integer division, exact for any BIGINT position.
+    bucket = F.expr(f"`{position}` div {int(bucket_size)}")
+    parts = [(c, F.col(c), types[c]) for c in lead] + [("_bucket", bucket, T.LongType())]
+    for i, (_, expr, dtype) in enumerate(parts):
+        flag, value = f"_k{i}_null", f"_k{i}"
+        cols += [expr.isNull().alias(flag), F.coalesce(expr, _filler(dtype)).alias(value)]
+        keys += [flag, value]
+        order += [F.col(flag).desc(), F.col(value).asc()]
+    return df.select("*", *cols), keys, order
+
+
 def sequence_keys(
     df: DataFrame,
     lead: list[str],
@@ -39,16 +79,14 @@ def sequence_keys(
 ) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``(lead..., position)`` order.
 
-    ``position`` must be an integer column. Rows equal in the order columns
+    ``position`` must be an integer column. Nulls sort first, and rows with
+    null keys are numbered like any other. Rows equal in the order columns
     get consecutive numbers in either order. The numbering does not depend
     on how ``df`` is partitioned.
     """
-    # Integer division, exact for any BIGINT position.
-    bucket = F.expr(f"`{position}` div {int(bucket_size)}").alias("_bucket")
-    keyed = df.withColumn("_bucket", bucket)
-    keys = [*lead, "_bucket"]
+    keyed, keys, order = bucket_keys(df, lead, position, bucket_size)
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     within = Window.partitionBy(*keys).orderBy(position)
     numbered = keyed.withColumn("_rn", F.row_number().over(within))
@@ -56,7 +94,7 @@ def sequence_keys(
     return (
         numbered.join(bases, keys)
         .withColumn(seq, (start_col + F.col("_base") + F.col("_rn")).cast("long"))
-        .drop("_bucket", "_base", "_rn")
+        .drop(*keys, "_base", "_rn")
     )
 
 

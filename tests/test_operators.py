@@ -261,3 +261,18 @@ def test_name_variants_ignore_case_and_java_white_space(spark):
     )
     got = {tuple(r) for r in fac.name_variants(keys).collect()}
     assert got == {("city hall", 3, 2, " city hall\t", "City Hall"), ("", 2, 2, "", "　")}
+
+
+def test_sequence_keys_keep_null_keys_and_sort_them_first(spark):
+    from pyspark.sql import Window
+
+    rows = [("b", 1, 5), (None, 0, 3), ("a", None, 7), ("a", 0, None), ("a", 0, 2), (None, None, None),
+            ("a", 0, 40), ("b", 1, 9)]
+    df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT")
+    got = sorted((r["seq"], r["topic"], r["partition"], r["offset"])
+                 for r in sequence_keys(df, ["topic", "partition"], "offset", bucket_size=4).collect())
+    w = Window.orderBy("topic", "partition", "offset")
+    want = sorted((r["seq"], r["topic"], r["partition"], r["offset"])
+                  for r in df.withColumn("seq", F.row_number().over(w)).collect())
+    assert got == want
+    assert [g[0] for g in got] == list(range(1, len(rows) + 1))

@@ -81,6 +81,7 @@ def test_file_changes_shuffle_listings_once(spark, tables):
 def test_sequence_keys_shuffles_the_rows_once(spark, tables):
     text = plan(records.sequence_keys(spark, tables))
     row_shuffles = [line for line in text.splitlines()
-                    if "Exchange hashpartitioning(" in line and "_bucket" in line]
-    # One shuffle of the rows for the numbering and one of the per-task bucket counts.
+                    if "Exchange hashpartitioning(" in line and "_k2#" in line]
+    # One shuffle of the rows for the numbering and one of the per-task bucket
+    # counts, both on the bucket keys (``_k2`` is the bucket after two lead columns).
     assert len(row_shuffles) == 2, text
