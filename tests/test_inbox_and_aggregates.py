@@ -79,3 +79,20 @@ def test_streaming_agency_counts_divert_tab_only_lines(spark, scratch):
     assert got == {("A", 3), ("B", 1)}
     rejects = spark.read.parquet(os.path.join(out, "rejects")).where(F.col("reason").isNotNull()).count()
     assert rejects == 1
+
+
+def test_file_lines_numbered_in_order_across_splits(spark, scratch):
+    box = os.path.join(scratch, "inbox")
+    lines = [f"r{i},f,q,{'x' * (i % 13)}" for i in range(400)]
+    _put(box, "big.txt", "\n".join(lines) + "\n")
+    _put(box, "small.txt", "s,f,q,1\r\n\ns,f,q,2")
+    files = inbox.report_arrivals(spark, box, os.path.join(scratch, "reported"), 1)
+    prior = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = sorted((r["path"], r["line_no"], r["line"]) for r in inbox.file_lines(spark, files).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", prior)
+    want = sorted([("big.txt", i + 1, line) for i, line in enumerate(lines)]
+                  + [("small.txt", 1, "s,f,q,1\r"), ("small.txt", 2, ""), ("small.txt", 3, "s,f,q,2")])
+    assert got == want
