@@ -35,10 +35,9 @@ def late_records(
     and ``lag_seconds``, how far its own time lies behind that (0 when not
     behind)."""
     keyed, keys, _ = bucket_keys(records, list(lead), position, bucket_size)
-    lead_keys, bucket = keys[:-2], keys[-2:]
+    lead_keys, bucket = keys[:-1], keys[-1]
     per_bucket = keyed.groupBy(*keys).agg(F.max(time).alias("_bucket_max"))
-    bucket_order = [F.col(bucket[0]).desc(), F.col(bucket[1]).asc()]
-    before = Window.partitionBy(*lead_keys).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*lead_keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, F.max("_bucket_max").over(before).alias("_carry"))
     within = Window.partitionBy(*keys).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
     prior = keyed.withColumn("_within", F.max(time).over(within))

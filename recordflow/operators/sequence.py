@@ -47,22 +47,33 @@ def _filler(dtype: T.DataType) -> Column:
     raise TypeError(f"cannot order by a column of type {dtype.simpleString()}")
 
 
+LONG_MIN = -(1 << 63)
+
+
 def bucket_keys(df: DataFrame, lead: list[str], position: str, bucket_size: int):
     """Add non-null grouping keys for ``(lead..., position div bucket_size)``.
 
-    Each key column ``k`` becomes a flag ``k is null`` and ``k`` with nulls
-    replaced, so that grouping and joining on the keys keeps rows with null
-    keys, and ordering by the returned expressions (flag descending, value
-    ascending) puts nulls first, as Spark's ascending order does. Returns
-    ``(frame, key columns, order expressions)``.
+    Grouping and joining on the keys must keep rows with null keys, and
+    ordering by them must put nulls first, as Spark's ascending order does.
+    The bucket and 8-, 16- and 32-bit lead columns become BIGINTs with null
+    as the smallest BIGINT, which no real value can equal. Other columns
+    become a flag ``is null`` and the value with nulls replaced, ordered
+    flag descending, then value. Returns ``(frame, key columns, order
+    expressions)``.
     """
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     cols, keys, order = [], [], []
-    # Integer division, exact for any BIGINT position.
+    # Integer division, exact for any BIGINT position; the quotient is never the smallest BIGINT.
     bucket = F.expr(f"`{position}` div {int(bucket_size)}")
-    parts = [(c, F.col(c), types[c]) for c in lead] + [("_bucket", bucket, T.LongType())]
-    for i, (_, expr, dtype) in enumerate(parts):
-        flag, value = f"_k{i}_null", f"_k{i}"
+    parts = [(F.col(c), types[c]) for c in lead] + [(bucket, None)]
+    for i, (expr, dtype) in enumerate(parts):
+        value = f"_k{i}"
+        if dtype is None or isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
+            cols.append(F.coalesce(expr.cast("long"), F.lit(LONG_MIN)).alias(value))
+            keys.append(value)
+            order.append(F.col(value).asc())
+            continue
+        flag = f"_k{i}_null"
         cols += [expr.isNull().alias(flag), F.coalesce(expr, _filler(dtype)).alias(value)]
         keys += [flag, value]
         order += [F.col(flag).desc(), F.col(value).asc()]
