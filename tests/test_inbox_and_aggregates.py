@@ -96,3 +96,38 @@ def test_file_lines_numbered_in_order_across_splits(spark, scratch):
     want = sorted([("big.txt", i + 1, line) for i, line in enumerate(lines)]
                   + [("small.txt", 1, "s,f,q,1\r"), ("small.txt", 2, ""), ("small.txt", 3, "s,f,q,2")])
     assert got == want
+
+
+def test_current_cells_unchanged_by_a_replayed_batch(spark, scratch):
+    from test_streams import _stage
+
+    from recordflow.sources.topics import TOPIC_SCHEMA
+
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    rows = [("k", "v1,driverInfo,rpm,900", "t", 0, 1), ("k", "v1,driverInfo,rpm,950", "t", 0, 2),
+            ("k", "v1,diag,code,7", "t", 0, 3), ("k", "v2,driverInfo,rpm,10", "t", 1, 1)]
+    _stage(spark, src, rows, "w1")
+    batch = spark.read.schema(TOPIC_SCHEMA).parquet(f"{src}-w1")
+    writer = agg.CellUpsertWriter(out, ["driverInfo"])
+    writer(batch, 0)
+    first = sorted(tuple(r) for r in agg.current_cells_result(spark, out).collect())
+    writer(batch, 0)
+    assert sorted(tuple(r) for r in agg.current_cells_result(spark, out).collect()) == first
+    assert [(r[0], r[3]) for r in first] == [("v1", "950"), ("v2", "10")]
+
+
+def test_running_regional_totals_equal_the_batch_totals(spark, scratch):
+    import test_operators as ops
+
+    from recordflow.plans.facilities import regional_totals_from_files
+
+    folder, out, ck = (os.path.join(scratch, k) for k in ("watched", "out", "ck"))
+    lines = ops.FACILITY_CSV.splitlines()
+    _put(folder, "a.csv", "\n".join(lines[:5]) + "\n")
+    q = agg.regional_totals_stream(spark, folder, out, ck, {"processingTime": "1 second"})
+    q.processAllAvailable()
+    _put(folder, "b.csv", "\n".join(lines[5:]) + "\n")
+    run_until_consumed(q)
+    got = {tuple(r) for r in agg.regional_totals_result(spark, out).collect()}
+    want = {tuple(r) for r in regional_totals_from_files(spark, folder).collect()}
+    assert got == want == {("A", 5), ("C", None), ("D, Inc", 4), (None, 1)}
