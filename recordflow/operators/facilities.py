@@ -121,8 +121,9 @@ def regional_totals_by_province(records: DataFrame, threshold: int = DEFAULT_THR
 
     One pass and one shuffle for all provinces, instead of one query each.
     """
-    kept = threshold_filter(records, "_c13", threshold).withColumn("province", province_of("_c2", provinces))
-    return kept.where(F.col("province").isNotNull()).groupBy(
+    # The cheap prefix test runs first, so the lenient cast only sees records of a province.
+    in_province = records.withColumn("province", province_of("_c2", provinces)).where(F.col("province").isNotNull())
+    return threshold_filter(in_province, "_c13", threshold).groupBy(
         "province", F.col("_c0").alias("agency")
     ).agg(F.sum(lenient_int("_c4").cast("long")).alias("total"))
 
