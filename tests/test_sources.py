@@ -40,3 +40,17 @@ def test_file_topic_stream_keeps_subscribed_topics_and_all_columns(spark, scratc
     await_bounded(append_to_folder(stream, out, ck, {"availableNow": True}))
     got = sorted((r["topic"], r["offset"]) for r in spark.read.parquet(out).collect())
     assert got == [("a", 0), ("a", 0), ("b", 0)]
+
+
+def test_preview_shows_at_most_ten_records_per_batch(spark, scratch, capsys):
+    from recordflow.streaming.runs import PreviewWriter, preview_stats
+
+    stats = os.path.join(scratch, "stats")
+    small = spark.range(3).toDF("offset")
+    large = spark.range(25).toDF("offset")
+    PreviewWriter(stats, 1)(small, 0)
+    PreviewWriter(stats, 2)(large, 1)
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Row(")]
+    assert len(printed) == 13
+    got = sorted(tuple(r) for r in preview_stats(spark, stats).collect())
+    assert got == [(1, 3, 3), (2, 25, 10)]
