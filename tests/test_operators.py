@@ -276,3 +276,26 @@ def test_sequence_keys_keep_null_keys_and_sort_them_first(spark):
                   for r in df.withColumn("seq", F.row_number().over(w)).collect())
     assert got == want
     assert [g[0] for g in got] == list(range(1, len(rows) + 1))
+
+
+def test_quarantine_reasons_golden(spark):
+    from recordflow.sources.text import csv_records
+
+    tail = ",x,x,x,x,x,x,x,x"
+    lines = [
+        ("A,x,경상남도,x,3" + tail + ",600000", None),
+        ("A,x,경상남도,x,3", "too_few_fields"),
+        ("　,x,경상남도,x,3" + tail + ",600000", "blank_agency"),
+        (",x,경상남도,x,3" + tail + ",600000", "blank_agency"),
+        ("A,x,경상남도,x,-1" + tail + ",600000", "bad_count"),
+        ("A,x,경상남도,x,n/a" + tail + ",600000", "bad_count"),
+        ("관리기관명,도로명주소,지번주소,설치목적,카메라대수" + tail + ",제공기관코드", "bad_count"),
+        ("A,x,경상남도,x,3" + tail + ",2019-05-01", "bad_code"),
+        ('"A, B",x,경상남도,x,"1,000"' + tail + ",600000", "bad_count"),
+        ('"A, B",x,경상남도,x,4' + tail + ",600000", None),
+    ]
+    df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(lines)], "line_id BIGINT, line STRING")
+    recs = csv_records(df, column="line", keep=("line_id", "line"))
+    got = [r["reason"] for r in recs.select("line_id", fac.quarantine_reason("line").alias("reason"))
+           .orderBy("line_id").collect()]
+    assert got == [want for _, want in lines]
