@@ -249,3 +249,13 @@ def test_payload_cells_golden(spark):
     assert (got[0]["row_key"], got[0]["family"], got[0]["qualifier"], got[0]["cell_value"]) == ("r1", "cf", "q", "42")
     assert [r[REASON] for r in got] == [None, "too_few_fields", "undeclared_family", "null_payload"]
     assert got[2]["family"] == " cf "
+
+
+def test_topic_profiles_golden(spark):
+    from recordflow.operators.profiles import key_message_counts, payload_field_profile
+
+    decoded = _records(spark, [("k", "a,b,c,d"), ("k", ""), ("k", ",,,"), (None, None), (None, "a,b,,"), ("k ", "x")])
+    fields = {(r["n_fields"], r["n"]) for r in payload_field_profile(decoded).collect()}
+    assert fields == {(4, 1), (1, 2), (0, 1), (None, 1), (2, 1)}
+    keys = {(r["key"], r["n"]) for r in key_message_counts(decoded).collect()}
+    assert keys == {("k", 3), (None, 2), ("k ", 1)}
