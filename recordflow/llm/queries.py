@@ -8,15 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.exact_top import exact_top, scaled
+from recordflow.llm.labelled import fold_of, training_rows
+from recordflow.llm.licenses import scan_licenses
 from recordflow.llm.mixing import source_targets, source_thresholds, with_copies, word_count
 from recordflow.llm.nearest import nearest_neighbours
+from recordflow.llm.quality import fit_quality, score_quality
 from recordflow.llm.repeated_bytes import remove_repeated_bytes
 from recordflow.llm.repeated_passages import remove_repeated_passages
+from recordflow.llm.similar_sets import similar_documents
 from recordflow.llm.texts import saved
 from recordflow.llm.tokenizer import encode_texts
+from recordflow.llm.toxicity import learn_lexicon, score_toxicity
 from recordflow.llm.vectors import all_finite
 from recordflow.session import read_table
 
+#: Labelled documents that a classifier learns from, at most.
+TRAINING_ROWS = 10_000
+
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of each document once 400-byte strings found elsewhere are cut."""
@@ -74,3 +82,33 @@ def top_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings").where(all_finite(F.col("embedding")))
     vectors = vectors.select("vec_id", scaled(F.col("embedding")).alias("vector"))
     return exact_top(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their 5-word shingles."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), 5, 80)
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that documents carry or quote."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, by a lexicon learned from four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    lexicon = learn_lexicon(training_rows(docs, read_table(spark, tables_dir, "labels"), "toxic", TRAINING_ROWS))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id", (fold_of(F.col("doc_id")) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, by a classifier fitted to four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_quality(training_rows(docs, read_table(spark, tables_dir, "labels"), "quality", TRAINING_ROWS))
+    return score_quality(docs, model).select(
+        "doc_id", (fold_of(F.col("doc_id")) == 0).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.3).cast("int").alias("predicted"),
+    )
