@@ -246,8 +246,10 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     leading = leading.withColumn("least", F.min("node").over(together)).withColumn("most", F.max("node").over(together))
     shared = saved(leading.where("least < most").drop("least", "most"), "shared-shingles")
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9).cast("int")
+    tile = Window.partitionBy("shingle", "band")
     tiles = shared.distinct().withColumn("band", F.explode(F.array(band, band + 1)))
-    order = Window.partitionBy("shingle", "band").orderBy("size", "node")
+    tiles = tiles.withColumn("members", F.count("*").over(tile)).where("members > 1")
+    order = tile.orderBy("size", "node")
     near = tiles.select(
         F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("rest").alias("rest_b"),
         F.lag("node").over(order).alias("a"), F.lag("size").over(order).alias("size_a"),
@@ -261,14 +263,17 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         ).where("a < b").distinct()
 
+    near = saved(named(near), "near-sets")
+    # Two documents alone in a tile are compared as neighbours or not at all.
+    wanted = near.select(F.col("a").alias("node")).union(near.select("b")).union(tiles.where("members > 2").select("node"))
     holders = profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("holder"))
-    wanted = shared.select("node").distinct().join(holders, "node").select(F.col("holder").alias("of")).distinct()
+    wanted = wanted.distinct().join(holders, "node").select(F.col("holder").alias("of"))
     sets = saved(
         docs.join(wanted, F.col("doc_id") == F.col("of"), "left_semi").select("text").mapInArrow(
             _sets(length, levels), "node long, size long, signature binary, shingles array<long>"
         ),
         "shingle-sets",
-    ).dropDuplicates(["node"])
+    )
 
     def checked(pairs: DataFrame) -> DataFrame:
         def sides(pairs: DataFrame, *columns: str) -> DataFrame:
@@ -280,7 +285,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         possible = sides(pairs, "size", "signature").mapInArrow(_possible(percent), "a long, b long")
         return sides(possible, "shingles").mapInArrow(_linked(percent), "a long, b long")
 
-    links = saved(checked(named(near)), "set-links")
+    links = saved(checked(near), "set-links")
     parts = components(links)
 
     def with_part(rows: DataFrame, parts: DataFrame) -> DataFrame:
@@ -289,10 +294,9 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
             "component", F.coalesce("component", "node")
         ).drop("_node")
 
-    tiles = with_part(tiles, parts)
-    whole = Window.partitionBy("shingle", "band")
+    tiles = with_part(tiles.where("members > 2"), parts)
     mixed = saved(
-        tiles.withColumn("main", F.min("component").over(whole)).withColumn("last", F.max("component").over(whole))
+        tiles.withColumn("main", F.min("component").over(tile)).withColumn("last", F.max("component").over(tile))
         .where("last > main").drop("last"),
         "mixed-tiles",
     )
