@@ -36,6 +36,9 @@ COUNTERS = 1 << 16
 #: Bits of a signature.
 SIGNATURE_BITS = 2048
 
+#: Bits of the filter that tells which sets must be built for pairs.
+FILTER_BITS = 1 << 23
+
 #: Sets that a task remembers so as to send equal ones once.
 REMEMBERED = 1_000_000
 
@@ -133,27 +136,31 @@ def _leading(length: int, percent: int, levels: np.ndarray):
 
 
 def _profiles(length: int, levels: np.ndarray, id_type: pa.DataType):
-    """Documents -> size and node of each set; no node for an empty one."""
+    """Documents -> size, node and signature of each set; no node for an empty one."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
             for low, high in row_groups(offsets):
                 ids, first = shingle_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], length)
-                sizes = np.diff(first)
+                codes, sizes = _coded(ids, first, levels), np.diff(first)
+                bits = np.zeros((high - low, SIGNATURE_BITS), bool)
+                text = np.repeat(np.arange(high - low), sizes)
+                bits[text, (codes % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = True
+                signatures = [row.tobytes() for row in np.packbits(bits, axis=1)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(low, high - low).cast(id_type), pa.array(sizes),
-                        pa.array(_nodes(_coded(ids, first, levels), first), mask=sizes == 0),
+                        pa.array(_nodes(codes, first), mask=sizes == 0), pa.array(signatures, pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "node"],
+                    names=["doc_id", "n_shingles", "node", "signature"],
                 )
 
     return find
 
 
-def _sets(length: int, levels: np.ndarray):
-    """Documents -> node, sorted set and signature."""
+def _sets(length: int, levels: np.ndarray, wanted: np.ndarray):
+    """Documents -> node and sorted set of those that the filter ``wanted`` lets through."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,21 +168,28 @@ def _sets(length: int, levels: np.ndarray):
             for low, high in row_groups(offsets):
                 ids, first = shingle_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], length)
                 codes = _coded(ids, first, levels)
-                bits = np.zeros((high - low, SIGNATURE_BITS), bool)
-                text = np.repeat(np.arange(high - low), np.diff(first))
-                bits[text, (codes % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = True
-                signatures = [row.tobytes() for row in np.packbits(bits, axis=1)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(_nodes(codes, first)), pa.array(np.diff(first)), pa.array(signatures, pa.binary()),
-                        pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(codes.view(np.int64))),
-                    ],
-                    names=["node", "size", "signature", "shingles"],
-                )
+                nodes = _nodes(codes, first)
+                bit = nodes & (FILTER_BITS - 1)
+                keep = (wanted[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) == 1
+                sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(codes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), sets], names=["node", "shingles"]).filter(pa.array(keep))
 
     return find
 
 
+def _filter(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for each of ``nodes``.
+
+    It may let others through as well, which costs time but changes no result.
+    """
+    out = np.zeros(FILTER_BITS >> 6, np.uint64)
+    bit = F.col("node").bitwiseAND(F.lit(FILTER_BITS - 1))
+    words = nodes.select(F.shiftright(bit, 6).alias("at"), F.expr("shiftleft(1L, cast(node & 63L as int))").alias("bit"))
+    for row in words.groupBy("at").agg(F.bit_or("bit").alias("bits")).collect():  # at most FILTER_BITS / 64 rows
+        out[row["at"]] = row["bits"] & 0xFFFFFFFFFFFFFFFF
+    return out
+
+
 def _possible(percent: int):
     """Pairs with signatures -> those whose overlap can still be large enough."""
 
@@ -236,7 +250,8 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         counts[row.counter] = row.sets
     levels = _commonness(counts)
     profiles = saved(
-        docs.mapInArrow(_profiles(length, levels, arrow), f"doc_id {name}, n_shingles long, node long"), "set-profiles"
+        docs.mapInArrow(_profiles(length, levels, arrow), f"doc_id {name}, n_shingles long, node long, signature binary"),
+        "set-profiles",
     )
     leading = docs.select("text").mapInArrow(
         _leading(length, percent, levels), "shingle long, node long, size int, rest int"
@@ -264,26 +279,30 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         ).where("a < b").distinct()
 
     near = saved(named(near), "near-sets")
-    # Two documents alone in a tile are compared as neighbours or not at all.
-    wanted = near.select(F.col("a").alias("node")).union(near.select("b")).union(tiles.where("members > 2").select("node"))
-    holders = profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("holder"))
-    wanted = wanted.distinct().join(holders, "node").select(F.col("holder").alias("of"))
-    sets = saved(
-        docs.join(wanted, F.col("doc_id") == F.col("of"), "left_semi").select("text").mapInArrow(
-            _sets(length, levels), "node long, size long, signature binary, shingles array<long>"
+    signatures = saved(
+        profiles.where("node is not null").groupBy("node").agg(
+            F.first("n_shingles").alias("size"), F.first("signature").alias("signature")
         ),
-        "shingle-sets",
+        "set-signatures",
     )
 
-    def checked(pairs: DataFrame) -> DataFrame:
-        def sides(pairs: DataFrame, *columns: str) -> DataFrame:
-            for side in "ab":
-                own = sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
-                pairs = pairs.join(own, side)
-            return pairs
+    def sides(pairs: DataFrame, of: DataFrame, *columns: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(of.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+        return pairs
 
-        possible = sides(pairs, "size", "signature").mapInArrow(_possible(percent), "a long, b long")
-        return sides(possible, "shingles").mapInArrow(_linked(percent), "a long, b long")
+    def checked(pairs: DataFrame) -> DataFrame:
+        """The pairs that are linked. Only sets that the signatures leave in doubt are built."""
+        possible = saved(
+            sides(pairs, signatures, "size", "signature").mapInArrow(_possible(percent), "a long, b long"), "possible-pairs"
+        )
+        wanted = _filter(possible.select(F.col("a").alias("node")).union(possible.select("b")))
+        sets = saved(
+            docs.select("text").mapInArrow(_sets(length, levels, wanted), "node long, shingles array<long>")
+            .groupBy("node").agg(F.first("shingles").alias("shingles")),
+            "shingle-sets",
+        )
+        return sides(possible, sets, "shingles").mapInArrow(_linked(percent), "a long, b long")
 
     links = saved(checked(near), "set-links")
     parts = components(links)
@@ -294,6 +313,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
             "component", F.coalesce("component", "node")
         ).drop("_node")
 
+    # Two documents alone in a tile have been compared as neighbours.
     tiles = with_part(tiles.where("members > 2"), parts)
     mixed = saved(
         tiles.withColumn("main", F.min("component").over(tile)).withColumn("last", F.max("component").over(tile))
@@ -309,7 +329,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     across = left.join(right, ["shingle", "band"]).where("component_a > component_b")
     more = saved(checked(named(across)), "set-links")
     parts = components(links.union(more))
-    grouped = with_part(profiles, parts)
+    grouped = with_part(profiles.drop("signature"), parts)
     least = grouped.where("component is not null").groupBy(F.col("component").alias("_part")).agg(
         F.min("doc_id").alias("component_id")
     )
