@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MESSAGE_FORMAT = "KafkaMessage(first=%s, second=%s)"
 """Text form of a message, as its producer's ``toString`` prints it."""
 
 
@@ -25,7 +24,7 @@ def render_message(first: Column | str, second: Column | str) -> Column:
     """``KafkaMessage(first=..., second=...)`` with null printed as ``null``.
 
     Built by concatenation rather than a format string, which would run a
-    formatter per row; the text is the same as ``MESSAGE_FORMAT`` gives.
+    formatter per row.
     """
     null = F.lit("null")
     return F.concat(

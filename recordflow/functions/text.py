@@ -88,5 +88,6 @@ def is_non_blank(c: Column | str) -> Column:
 
 
 def lowercase(c: Column | str) -> Column:
-    """Locale-independent Unicode lower-casing; nothing is trimmed."""
-    return F.lower(_col(c))
+    """Locale-independent Unicode lower-casing, character by character; nothing is trimmed."""
+    # In a whole word a final capital sigma would become another letter.
+    return F.lower(F.translate(_col(c), "Σ", "σ"))

@@ -13,13 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators.joins import join_small
-
 COORDINATE = ["row_key", "family", "qualifier"]
 
-FAMILY_LIMIT = 10_000
-"""Most families a table may declare; declared families are table metadata."""
-
 
 def current_cells(cells: DataFrame, value: str = "value", version: str = "version") -> DataFrame:
     """The value with the greatest version at each coordinate.
@@ -83,18 +78,6 @@ def table_families(families: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def family_list(families: DataFrame, table_name: str) -> list[str]:
-    """The declared family names of a table, as metadata for the driver.
-
-    A table declares a handful of families; more than ``FAMILY_LIMIT`` is
-    refused rather than collected.
-    """
-    rows = table_families(families, table_name).select("family").limit(FAMILY_LIMIT + 1).collect()
-    if len(rows) > FAMILY_LIMIT:
-        raise ValueError(f"table {table_name} declares more than {FAMILY_LIMIT} families")
-    return sorted(r["family"] for r in rows)
-
-
 def top_versions(cells: DataFrame, keep: str = "max_versions", salt_buckets: int = 16) -> DataFrame:
     """Keep the ``keep`` newest versions of each coordinate, ranked from 1.
 
@@ -126,11 +109,11 @@ def retain_versions(cells: DataFrame, families: DataFrame, table_name: str) -> D
     """
     distinct_versions = cells.groupBy(*COORDINATE, "version").agg(F.max("value").alias("cell_value"))
     declared = table_families(families, table_name)
-    with_limit = join_small(distinct_versions, declared, "family")
+    with_limit = distinct_versions.join(declared, "family")
     return top_versions(with_limit).select(*COORDINATE, "version", "cell_value", "rank")
 
 
 def undeclared_family_cells(cells: DataFrame, families: DataFrame, table_name: str) -> DataFrame:
     """Cells whose family the table does not declare (exact comparison)."""
     declared = table_families(families, table_name).select("family")
-    return join_small(cells, declared, "family", "left_anti")
+    return cells.join(declared, "family", "left_anti")

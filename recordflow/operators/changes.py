@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators.joins import join_small
 
 
 def classify_change(old_length, new_length, old_mtime, new_mtime):
@@ -34,21 +33,6 @@ def classify_change(old_length, new_length, old_mtime, new_mtime):
     )
 
 
-def diff_listings(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Changes between two listings: ``path, event_type, old_length, new_length``."""
-    b = before.select("path", F.col("length").alias("old_length"), F.col("mtime").alias("old_mtime"))
-    a = after.select("path", F.col("length").alias("new_length"), F.col("mtime").alias("new_mtime"))
-    j = b.join(a, "path", "full")
-    return (
-        j.withColumn(
-            "event_type",
-            classify_change(F.col("old_length"), F.col("new_length"), F.col("old_mtime"), F.col("new_mtime")),
-        )
-        .where(F.col("event_type").isNotNull())
-        .select("path", "event_type", "old_length", "new_length")
-    )
-
-
 def snapshot_order(listings: DataFrame) -> DataFrame:
     """Each snapshot with its neighbours in time order:
     ``snapshot_id, prev_snapshot, next_snapshot``. One row per snapshot."""
@@ -76,7 +60,7 @@ def change_report(listings: DataFrame) -> DataFrame:
     """
     rows = listings.select("snapshot_id", "taken_at", "path", "length", "mtime")
     order = snapshot_order(rows)
-    sides = join_small(rows, order, "snapshot_id").select(
+    sides = rows.join(order, "snapshot_id").select(
         "path",
         F.explode(F.array(
             F.struct(F.lit(True).alias("old"), F.col("snapshot_id").alias("f"), F.col("next_snapshot").alias("t"),

@@ -8,6 +8,8 @@ text (``value``) or parsed into positional string columns ``_c0`` ...
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +22,19 @@ from recordflow.functions.text import (
     is_non_blank,
     is_only,
     lowercase,
+    regex_quote,
     split_fields,
     strip_trailing_cr,
 )
 from recordflow.operators.outcomes import REASON, first_reason
+from recordflow.sources.text import csv_columns, parse_csv
 
 DEFAULT_PROVINCE = "경상남도"
 DEFAULT_THRESHOLD = 535000
 
+#: A field that no export holds, appended to count the fields before it.
+FIELD_MARKER = "\u0001end"
+
 # Korean first-level administrative divisions, as address prefixes.
 PROVINCES = [
     "서울특별시", "부산광역시", "대구광역시", "인천광역시", "광주광역시", "대전광역시",
@@ -109,10 +116,8 @@ def regional_totals(records: DataFrame, prefix: str = DEFAULT_PROVINCE,
 def province_of(address: Column | str, provinces: list[str] = PROVINCES) -> Column:
     """The first province whose name starts the address, else null."""
     a = F.col(address) if isinstance(address, str) else address
-    expr = None
-    for p in provinces:
-        expr = F.when(a.startswith(p), F.lit(p)) if expr is None else expr.when(a.startswith(p), F.lit(p))
-    return expr
+    # One expression that names the address once, so that filters parse a record once.
+    return F.nullif(F.regexp_extract(a, "^(" + "|".join(map(regex_quote, provinces)) + ")", 1), F.lit(""))
 
 
 def regional_totals_by_province(records: DataFrame, threshold: int = DEFAULT_THRESHOLD,
@@ -146,11 +151,21 @@ def titles(lines: DataFrame, column: str = "value") -> DataFrame:
     )
 
 
-def csv_field_count(line: Column | str) -> Column:
-    """Number of fields of a CSV line: commas outside double quotes, plus one."""
+def has_csv_fields(line: Column | str, count: int) -> Column:
+    """True if the CSV parser finds at least ``count`` fields in the line.
+
+    A marker is appended as one more field. Where it ends up among the first
+    ``count`` fields tells how many came before; an unclosed quote takes it in.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    unquoted = F.regexp_replace(c, r'"(?:[^"]|"")*"', "")
-    return F.size(F.split(unquoted, ",", -1))
+    fields = parse_csv(F.concat(c, F.lit("," + FIELD_MARKER)), count)
+
+    def ends_early(record: Column) -> Column:
+        *others, last = [record[name] for name in csv_columns(count)]
+        early = [F.coalesce(field.endswith(FIELD_MARKER), F.lit(False)) for field in others]
+        return reduce(lambda a, b: a | b, early, F.coalesce(last == FIELD_MARKER, F.lit(False)))
+
+    return ~F.get(F.transform(F.array(fields), ends_early), F.lit(0))
 
 
 def quarantine_reason(line: Column | str) -> Column:
@@ -162,7 +177,7 @@ def quarantine_reason(line: Column | str) -> Column:
     """
     count = lenient_int("_c4")
     return first_reason(
-        (csv_field_count(line) < MIN_FIELDS, "too_few_fields"),
+        (~has_csv_fields(line, MIN_FIELDS), "too_few_fields"),
         (~is_non_blank("_c0"), "blank_agency"),
         (count.isNull() | (count < 0), "bad_count"),
         (lenient_int("_c13").isNull(), "bad_code"),

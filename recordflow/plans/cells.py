@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +41,16 @@ def incoming_telemetry_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_into(stored: DataFrame, incoming: DataFrame, path: str) -> DataFrame:
-    """Merge incoming cells into stored ones and write the current table to ``path``.
+    """Merge incoming cells into stored ones as a new table below ``path``.
 
-    The written table has one row per coordinate and is rewritten whole, so
-    rerunning with the same inputs writes the same rows.
+    Each merge writes a folder of its own and returns its rows, one per
+    coordinate. Older ones stay untouched, so ``stored`` may be the result of an
+    earlier merge, and a failed one loses nothing. Rerunning with the same inputs
+    gives the same rows.
     """
-    merge_cells(stored, incoming).write.mode("overwrite").parquet(path)
-    return stored.sparkSession.read.parquet(path)
+    folder = f"{path.rstrip('/')}/merge-{uuid.uuid4().hex}"
+    merge_cells(stored, incoming).write.parquet(folder)
+    return stored.sparkSession.read.parquet(folder)
 
 
 def cell_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,11 +62,9 @@ def cell_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def declared_table_families(families: DataFrame, table_name: str) -> dict[str, int]:
     """The declared families of a table with the versions each keeps."""
-    from recordflow.operators.cells import FAMILY_LIMIT, table_families
+    from recordflow.operators.cells import table_families
 
-    rows = table_families(families, table_name).limit(FAMILY_LIMIT + 1).collect()
-    if len(rows) > FAMILY_LIMIT:
-        raise ValueError(f"table {table_name} declares more than {FAMILY_LIMIT} families")
+    rows = table_families(families, table_name).collect()
     return {r["family"]: int(r["max_versions"]) for r in rows}
 
 

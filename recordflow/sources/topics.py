@@ -58,16 +58,19 @@ def topic_stream(
     starting_offsets: str = "latest",
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of the records of ``topics``.
 
     With ``bootstrap_servers`` the records come from the broker. With
     ``path`` they come from Parquet files in the connector's row shape; a
     file stream always starts with the files already there, so
-    ``starting_offsets`` only applies to the broker.
+    ``starting_offsets`` only applies to the broker. So do ``options``, which
+    hold further settings of the subscription, such as ``kafka.group.id`` or
+    ``kafka.security.protocol``.
     """
     if bootstrap_servers:
-        opts = kafka_options(bootstrap_servers, topics, starting_offsets, max_offsets_per_trigger)
+        opts = kafka_options(bootstrap_servers, topics, starting_offsets, max_offsets_per_trigger, options)
         return spark.readStream.format("kafka").options(**opts).load().select(*TOPIC_COLUMNS)
     if not path:
         raise ValueError("either bootstrap_servers or path is needed")

@@ -69,9 +69,13 @@ def latest_updates(spark: SparkSession, path: str, keys: list[str], values: list
 
 
 def key_counts_stream(spark: SparkSession, topics: list[str], source_path: str, updates_path: str,
-                      checkpoint: str, trigger: dict, bootstrap_servers: str | None = None) -> StreamingQuery:
-    """Running record count per ``(topic, key)``; null keys form one group per topic."""
-    decoded = decode_records(topic_stream(spark, topics, bootstrap_servers, source_path))
+                      checkpoint: str, trigger: dict, bootstrap_servers: str | None = None,
+                      **subscription) -> StreamingQuery:
+    """Running record count per ``(topic, key)``; null keys form one group per topic.
+
+    ``subscription`` goes to ``topic_stream``: start position, rate limits, broker options.
+    """
+    decoded = decode_records(topic_stream(spark, topics, bootstrap_servers, source_path, **subscription))
     counts = decoded.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, BatchPartitionWriter(updates_path), checkpoint, trigger, "update")
 
@@ -157,9 +161,13 @@ class CellUpsertWriter:
 
 
 def cell_upsert_stream(spark: SparkSession, topics: list[str], source_path: str, out_dir: str, checkpoint: str,
-                       trigger: dict, families: list[str], bootstrap_servers: str | None = None) -> StreamingQuery:
-    """Current payload cells maintained from a topic stream."""
-    stream = topic_stream(spark, topics, bootstrap_servers, source_path)
+                       trigger: dict, families: list[str], bootstrap_servers: str | None = None,
+                       **subscription) -> StreamingQuery:
+    """Current payload cells maintained from a topic stream.
+
+    ``subscription`` goes to ``topic_stream``: start position, rate limits, broker options.
+    """
+    stream = topic_stream(spark, topics, bootstrap_servers, source_path, **subscription)
     return _start(stream, CellUpsertWriter(out_dir, families), checkpoint, trigger)
 
 

@@ -70,7 +70,8 @@ class CellTable:
         return spark.table(self.name)
 
     def is_empty(self, spark: SparkSession) -> bool:
-        return not has_children(spark, self.sequence_path)
+        """True if no batch has left cells, not even one that failed before noting them."""
+        return not has_children(spark, self.sequence_path) and not has_children(spark, self.location, "batch_id=")
 
     def last_version_before(self, spark: SparkSession, batch_id: int) -> int:
         """The highest version written by a batch before ``batch_id``, or 0."""
@@ -99,19 +100,20 @@ class CellTable:
         """Bind the table to one streaming checkpoint.
 
         A non-empty table accepts only the checkpoint that wrote it, and only
-        while that checkpoint still holds its progress.
+        while that checkpoint still holds its progress. An empty one goes to
+        whichever checkpoint asks last.
         """
         ck = qualified(spark, checkpoint)
         owner = None
         if path_exists(spark, self.writer_path):
             owner = spark.read.parquet(self.writer_path).collect()[0]["checkpoint"]
         if not self.is_empty(spark):
-            if owner != ck or not has_children(spark, f"{checkpoint.rstrip('/')}/commits"):
+            if owner != ck or not has_children(spark, f"{checkpoint.rstrip('/')}/offsets"):
                 raise RuntimeError(
                     f"cell table {self.name} already holds cells written with checkpoint {owner}; "
                     f"refusing checkpoint {ck}"
                 )
-        if owner is None:
+        if owner != ck:
             spark.createDataFrame([(ck,)], "checkpoint STRING").coalesce(1).write.mode("overwrite").parquet(
                 self.writer_path
             )
@@ -129,11 +131,14 @@ def _catalog_location(spark: SparkSession, name: str) -> str | None:
 def _register(spark: SparkSession, name: str, location: str, families: dict[str, int]) -> None:
     """Register the table at ``location`` in the session catalog.
 
-    An entry of the same name that points elsewhere is replaced; the table
-    is external, so dropping the entry never deletes cells.
+    A cell table's entry that points elsewhere is replaced: it is external, so
+    its cells stay. Any other table of that name is left alone, with an error.
     """
     current = _catalog_location(spark, name)
     if current is not None and qualified(spark, current) != qualified(spark, location):
+        details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if details.get("Type") != "EXTERNAL" or "cell.families" not in (details.get("Table Properties") or ""):
+            raise ValueError(f"{name} is the name of another table, at {current}")
         spark.sql(f"DROP TABLE {name}")
     props = ",".join(f"{f}:{v}" for f, v in sorted(families.items()))
     spark.sql(

@@ -170,12 +170,14 @@ def start_cell_ingest(
     query_name: str | None = None,
     max_offsets_per_trigger: int | None = None,
     max_files_per_trigger: int | None = None,
+    broker_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start streaming ``topics`` into ``table``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default is a
     3-second processing-time trigger. ``max_offsets_per_trigger`` (broker)
-    or ``max_files_per_trigger`` (files) bound the size of a micro-batch. The checkpoint must be the one the
+    or ``max_files_per_trigger`` (files) bound the size of a micro-batch, and ``broker_options`` are
+    further settings of the subscription. The checkpoint must be the one the
     table was first written with (or the table must be empty).
     """
     options = IngestOptions(layout, key_width, on_error, rejects_path, preview_rows, True, preview_payloads)
@@ -183,6 +185,7 @@ def start_cell_ingest(
     stream = topic_stream(
         spark, topics, bootstrap_servers, source_path, starting_offsets,
         max_files_per_trigger=max_files_per_trigger, max_offsets_per_trigger=max_offsets_per_trigger,
+        options=broker_options,
     )
     writer = stream.writeStream.foreachBatch(CellBatchWriter(table, options)).option(
         "checkpointLocation", checkpoint

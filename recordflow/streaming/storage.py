@@ -22,12 +22,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_children(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder holding at least one entry."""
+def has_children(spark: SparkSession, path: str, prefix: str = "") -> bool:
+    """True when ``path`` is a folder holding an entry whose name starts with ``prefix``."""
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
         return False
-    return len(fs.listStatus(p)) > 0
+    return any(entry.getPath().getName().startswith(prefix) for entry in fs.listStatus(p))
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -90,7 +90,7 @@ def test_file_lines_numbered_in_order_across_splits(spark, scratch):
     prior = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
     try:
-        got = sorted((r["path"], r["line_no"], r["line"]) for r in inbox.file_lines(spark, files).collect())
+        got = sorted((r["path"], r["line_no"], r["line"]) for r in inbox.file_lines(spark, box, files).collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", prior)
     want = sorted([("big.txt", i + 1, line) for i, line in enumerate(lines)]
@@ -131,3 +131,14 @@ def test_running_regional_totals_equal_the_batch_totals(spark, scratch):
     got = {tuple(r) for r in agg.regional_totals_result(spark, out).collect()}
     want = {tuple(r) for r in regional_totals_from_files(spark, folder).collect()}
     assert got == want == {("A", 5), ("C", None), ("D, Inc", 4), (None, 1)}
+
+
+def test_every_line_of_files_with_special_names_is_read(spark, tmp_path):
+    box = tmp_path / "inbox"
+    box.mkdir()
+    names = ["a b.txt", "h#1.txt", "x%20y.txt", "v[1].txt", "plain.txt"]
+    for name in names:  # contents made up for the test
+        (box / name).write_text(f"{name},f,q,1\n\n{name},f,q,2\n")
+    files = inbox.report_arrivals(spark, str(box), str(tmp_path / "reported"), 1)
+    got = sorted((r.path, r.line_no, r.line) for r in inbox.file_lines(spark, str(box), files).collect())
+    assert got == sorted(row for n in names for row in [(n, 1, f"{n},f,q,1"), (n, 2, ""), (n, 3, f"{n},f,q,2")])

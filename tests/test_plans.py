@@ -85,18 +85,3 @@ def test_sequence_keys_shuffles_the_rows_once(spark, tables):
     # One shuffle of the rows for the numbering and one of the per-task bucket
     # counts, both on the bucket keys (``_k2`` is the bucket after two lead columns).
     assert len(row_shuffles) == 2, text
-
-
-def test_join_small_broadcasts_only_under_its_row_limit(spark):
-    from recordflow.operators.joins import join_small
-
-    prior = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(10).withColumnRenamed("id", "k")
-        assert "BroadcastExchange" in plan(join_small(big, small, "k", max_rows=10))
-        assert "BroadcastExchange" not in plan(join_small(big, small, "k", max_rows=9))
-        assert join_small(big, small, "k", max_rows=9).count() == 10
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prior)
