@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.texts import (
-    PIECE_BYTES, covered, mix, row_groups, saved, sliding_min, starts_within, text_buffer, window_ids,
+    PIECE_BYTES, covered, document_key, mix, row_groups, saved, sliding_min, starts_within, text_buffer, window_ids,
 )
 
 #: Length of the string by which a window is first compared.
@@ -88,11 +88,11 @@ def _runs(length: int, id_type: pa.DataType):
                 place = a - bounds[:-1][text[first]] + shift
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").take(pa.array(text[first] + low)).cast(id_type),
+                        batch.column("_document").take(pa.array(text[first] + low)).cast(id_type),
                         pa.array(anchors[at].view(np.int64)), pa.array(stretch.view(np.int64)),
                         pa.array(place), pa.array((b - a + 1).astype(np.int32)),
                     ],
-                    names=["doc_id", "anchor", "stretch", "place", "windows"],
+                    names=["_document", "anchor", "stretch", "place", "windows"],
                 )
 
     return find
@@ -110,7 +110,7 @@ def _single(length: int, id_type: pa.DataType):
                     place, count = run["place"], run["windows"]
                     ids = window_ids(_grams(text[place:place + count + length - 1]), ANCHOR, 8)
                     ids = window_ids(ids, length, ANCHOR)
-                    yield run, batch.column("doc_id")[row].as_py(), ids
+                    yield run, batch.column("_document")[row].as_py(), ids
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -126,7 +126,7 @@ def _single(length: int, id_type: pa.DataType):
                     pa.array(np.concatenate([ids for _, _, ids in held]).view(np.int64)),
                     pa.array(starts.astype(np.int64)),
                 ],
-                names=["doc_id", "anchor", "window_id", "place"],
+                names=["_document", "anchor", "window_id", "place"],
             )
 
         for item in find(batches):
@@ -194,43 +194,40 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     if length < ANCHOR + 1:
         raise ValueError(f"length must be over {ANCHOR}")
     docs = docs.drop("kept", "removed")
-    kind = docs.schema["doc_id"].dataType
+    docs = docs.withColumn("_document", document_key(docs))
+    kind = docs.schema["_document"].dataType
     name, arrow = kind.simpleString(), to_arrow_type(kind)
-    runs = docs.select("doc_id", "text").mapInArrow(
-        _runs(length, arrow), f"doc_id {name}, anchor long, stretch long, place long, windows int"
+    runs = docs.select("_document", "text").mapInArrow(
+        _runs(length, arrow), f"_document {name}, anchor long, stretch long, place long, windows int"
     )
     same = Window.partitionBy("anchor", "stretch")
     runs = saved(
         runs.withColumn("copies", F.count("*").over(same))
-        .withColumn("leads", F.row_number().over(same.orderBy("doc_id", "place")) == 1)
+        .withColumn("leads", F.row_number().over(same.orderBy("_document", "place")) == 1)
         .withColumn("total", F.count("*").over(Window.partitionBy("anchor")))
         .where("total > 1")
         .withColumn("whole", F.col("copies") > 1)
         # One copy of a whole stretch speaks for the others when odd ones are compared with it.
         .withColumn("open", ~F.col("whole") | (F.col("leads") & (F.col("total") > F.col("copies"))))
-        .select("doc_id", "anchor", "place", "windows", "whole", "open"),
+        .select("_document", "anchor", "place", "windows", "whole", "open"),
         "repeated-runs",
     )
     gathered = F.collect_list(F.struct("anchor", "place", "windows"))
-    left = runs.where("open").groupBy("doc_id").agg(gathered.alias("open_runs"))
-    windows = docs.join(left.withColumnRenamed("doc_id", "run_doc"), F.col("doc_id").eqNullSafe(F.col("run_doc")))
+    left = runs.where("open").groupBy("_document").agg(gathered.alias("open_runs"))
+    windows = docs.join(left, "_document")
     windows = windows.mapInArrow(
-        _single(length, arrow), f"doc_id {name}, anchor long, window_id long, place long"
+        _single(length, arrow), f"_document {name}, anchor long, window_id long, place long"
     )
     singles = (
         windows.withColumn("copies", F.count("*").over(Window.partitionBy("anchor", "window_id")))
         .where("copies > 1")
-        .groupBy("doc_id").agg(F.collect_list("place").alias("repeated_windows"))
+        .groupBy("_document").agg(F.collect_list("place").alias("repeated_windows"))
     )
-    whole = runs.where("whole").groupBy("doc_id").agg(
+    whole = runs.where("whole").groupBy("_document").agg(
         F.collect_list(F.struct("place", "windows")).alias("repeated_runs")
     )
-    both = docs.join(
-        whole.withColumnRenamed("doc_id", "whole_doc"), F.col("doc_id").eqNullSafe(F.col("whole_doc")), "left"
-    ).join(
-        singles.withColumnRenamed("doc_id", "single_doc"), F.col("doc_id").eqNullSafe(F.col("single_doc")), "left"
-    )
-    out = docs.withColumns({
+    both = docs.join(whole, "_document", "left").join(singles, "_document", "left")
+    out = docs.drop("_document").withColumns({
         "kept": F.lit(None).cast("binary"),
         "removed": F.lit(None).cast("array<struct<start:bigint,end:bigint>>"),
     }).schema

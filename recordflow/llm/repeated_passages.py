@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.texts import (
-    SILVER, Words, covered, mix, row_groups, saved, starts_within, text_buffer, window_ids,
+    SILVER, Words, covered, document_key, row_groups, saved, starts_within, text_buffer, window_ids,
 )
 
 #: A perfect difference set: every non-zero remainder by 31 is the difference of one pair.
@@ -46,10 +46,10 @@ def _anchors(window: int, id_type: pa.DataType):
                 ids = window_ids(words.ids, window - PERIOD + 1)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").take(pa.array(text + low)).cast(id_type),
+                        batch.column("_document").take(pa.array(text + low)).cast(id_type),
                         pa.array(ids[starts].view(np.int64)), pa.array(place.astype(np.int32)),
                     ],
-                    names=["doc_id", "anchor", "place"],
+                    names=["_document", "anchor", "place"],
                 )
 
     return find
@@ -74,11 +74,11 @@ def _windows(window: int, id_type: pa.DataType):
                 check = window_ids(words.ids * SILVER, window)[starts]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").take(pa.array(text + low)).cast(id_type),
+                        batch.column("_document").take(pa.array(text + low)).cast(id_type),
                         pa.array(ids.view(np.int64)), pa.array((check >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                         pa.array((starts - words.first[text]).astype(np.int32)),
                     ],
-                    names=["doc_id", "window_id", "check", "place"],
+                    names=["_document", "window_id", "check", "place"],
                 )
 
     return find
@@ -142,8 +142,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, joined: bool = F
     ``n_removed``; columns of these names are replaced.
 
     A null text stays null with no words; texts of fewer than ``window`` words
-    lose nothing. Documents without a ``doc_id`` count as the last ones: they
-    lose what others hold and take nothing away. Rows that repeat a ``doc_id``
+    lose nothing. Documents without a ``doc_id`` count as the last ones. Rows that repeat a ``doc_id``
     must repeat its text and count as one document.
     """
     from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -151,28 +150,27 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, joined: bool = F
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
     docs = docs.drop("n_words", "n_removed")
-    kind = docs.schema["doc_id"].dataType
+    docs = docs.withColumn("_document", document_key(docs))
+    kind = docs.schema["_document"].dataType
     name, arrow = kind.simpleString(), to_arrow_type(kind)
     same = Window.partitionBy("anchor")
-    anchors = docs.select("doc_id", "text").mapInArrow(
-        _anchors(window, arrow), f"doc_id {name}, anchor long, place int"
+    anchors = docs.select("_document", "text").mapInArrow(
+        _anchors(window, arrow), f"_document {name}, anchor long, place int"
     )
     shared = saved(
-        anchors.withColumn("least", F.min("doc_id").over(same))
-        .withColumn("most", F.max(F.struct(F.col("doc_id").isNull(), "doc_id")).over(same))
-        .where(F.col("most.doc_id").isNull() | (F.col("least") < F.col("most.doc_id")))
-        .where("least is not null")
-        .groupBy(F.col("doc_id").alias("anchor_doc")).agg(F.collect_list("place").alias("anchor_places")),
+        anchors.withColumn("least", F.min("_document").over(same)).withColumn("most", F.max("_document").over(same))
+        .where("least < most")
+        .groupBy("_document").agg(F.collect_list("place").alias("anchor_places")),
         "shared-anchors",
     )
-    windows = docs.join(shared, F.col("doc_id").eqNullSafe(F.col("anchor_doc"))).mapInArrow(
-        _windows(window, arrow), f"doc_id {name}, window_id long, check int, place int"
+    windows = docs.join(shared, "_document").mapInArrow(
+        _windows(window, arrow), f"_document {name}, window_id long, check int, place int"
     )
     repeated = (
-        windows.withColumn("least", F.min("doc_id").over(Window.partitionBy("window_id", "check")))
-        .where("least < doc_id or (doc_id is null and least is not null)")
-        .groupBy(F.col("doc_id").alias("window_doc")).agg(F.collect_list("place").alias("repeated_windows"))
+        windows.withColumn("least", F.min("_document").over(Window.partitionBy("window_id", "check")))
+        .where("least < _document")
+        .groupBy("_document").agg(F.collect_list("place").alias("repeated_windows"))
     )
-    out = docs.withColumns({"n_words": F.lit(None).cast("long"), "n_removed": F.lit(None).cast("long")}).schema
-    both = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("window_doc")), "left")
+    out = docs.drop("_document").withColumns({"n_words": F.lit(None).cast("long"), "n_removed": F.lit(None).cast("long")}).schema
+    both = docs.join(repeated, "_document", "left")
     return both.mapInArrow(_cut(window, joined, to_arrow_schema(out)), out)

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.session import scratch_dir
 
@@ -41,6 +42,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def document_key(docs: DataFrame) -> Column:
+    """``doc_id``, or for a row without one a stand-in made of its text.
+
+    Stand-ins sort after real ids (for numbers, after those under 2 ** 62), so
+    such rows count as the last documents, and equal texts among them as one.
+    """
+    if docs.schema["doc_id"].dataType.simpleString() == "string":
+        return F.coalesce("doc_id", F.concat(F.lit("\U0010ffff"), F.hex(F.xxhash64("text"))))
+    late = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return F.coalesce(F.col("doc_id").cast("long"), late)
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column, end to end, and each text's offset.
 
