@@ -99,14 +99,12 @@ def fit_quality(texts: list[tuple[str, int]], least: int = 3, most_features: int
     if len(set(labels.tolist())) < 2:
         return QualityModel({}, shift=30.0 if labels.any() else -30.0)
     counts: Counter = Counter()
-    found = []
-    for text, _ in texts:
-        own = features(text)
-        counts.update(own)
-        found.append(own)
+    for text, _ in texts:  # n-grams are made twice rather than held for all texts
+        counts.update(features(text))
     names = [f for f, n in counts.most_common(most_features) if n >= least]
+    del counts
     ids = {f: i for i, f in enumerate(names)}
-    rows = [np.array(sorted(ids[f] for f in own if f in ids), np.int64) for own in found]
+    rows = [np.array(sorted(ids[f] for f in own if f in ids), np.int32) for own in (features(text) for text, _ in texts)]
     held = np.ones((2, len(ids) + 1))
     for row, label in zip(rows, labels):
         held[label, row] += 1

@@ -23,7 +23,7 @@ from recordflow.llm.vectors import all_finite
 from recordflow.session import read_table
 
 #: Labelled documents that a classifier learns from, at most.
-TRAINING_ROWS = 10_000
+TRAINING_ROWS = 6_000
 
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:

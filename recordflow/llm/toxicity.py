@@ -86,24 +86,28 @@ def learn_lexicon(rows: list[tuple[str, int]], least: int = 3, purity: float = 0
     ``purity`` of its texts, weighted by class size, must be labelled 1. Words
     that hold an entry but occur in texts labelled 0 only become exceptions.
     """
-    words = [(set(folded(text).split()), label) for text, label in rows]
     total = Counter(label for _, label in rows)
     if not total[0] or not total[1]:
         return Lexicon({})
 
+    def words(label: int) -> Iterator[set[str]]:
+        """Distinct words of each text, made anew on each pass rather than held for all texts."""
+        return (set(folded(text).split()) for text, own in rows if own == label)
+
     def beginnings(own: set[str]) -> set[str]:
         return {word[:n] for word in own for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
 
-    marked = defaultdict(set)
-    for at, (own, label) in enumerate(words):
-        if label:
-            for entry in beginnings(own):
-                marked[entry].add(at)
-    marked = {entry: texts for entry, texts in marked.items() if len(texts) >= least}
+    counts: Counter = Counter()
+    for own in words(1):
+        counts.update(beginnings(own))
+    marked: dict[str, set[int]] = {entry: set() for entry, n in counts.items() if n >= least}
+    del counts
+    for at, own in enumerate(words(1)):
+        for entry in beginnings(own) & marked.keys():
+            marked[entry].add(at)
     clean: Counter = Counter()
-    for own, label in words:
-        if not label:
-            clean.update(beginnings(own) & marked.keys())
+    for own in words(0):
+        clean.update(beginnings(own) & marked.keys())
 
     def pure(entry: str) -> bool:
         hit = len(marked[entry]) / total[1]
@@ -130,8 +134,9 @@ def learn_lexicon(rows: list[tuple[str, int]], least: int = 3, purity: float = 0
     }
     seen = [Counter(), Counter()]
     starts = tuple(weights)
-    for own, label in words:
-        seen[label].update(word for word in own if starts and word.startswith(starts))
+    for label in (0, 1):
+        for own in words(label):
+            seen[label].update(word for word in own if starts and word.startswith(starts))
     lexicon = Lexicon(weights, sorted(w for w, n in seen[0].items() if n >= least and not seen[1][w]))
     automaton = lexicon.automaton()
     scored = sorted(((lexicon.density(text, automaton), label) for text, label in rows), reverse=True)
