@@ -1,4 +1,4 @@
-"""Labelled documents to learn from, and digits of a classifier's result."""
+"""Labelled documents to learn from, and the folds that keep some of them out."""
 
 from __future__ import annotations
 
