@@ -33,8 +33,8 @@ from recordflow.llm.texts import GOLDEN, Words, mix, row_groups, saved, starts_w
 #: Counters of the sketch that ranks shingles by how common they are.
 COUNTERS = 1 << 16
 
-#: Bits of a signature.
-SIGNATURE_BITS = 2048
+#: Bits of the smallest signature; larger sets have at least two bits per shingle.
+SIGNATURE_BITS = 256
 
 #: Bits of the filter that tells which sets must be built for pairs.
 FILTER_BITS = 1 << 23
@@ -103,6 +103,33 @@ def _nodes(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return (total[first[1:]] - total[first[:-1]]).view(np.int64)
 
 
+def _fresh(nodes: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which sets a task meets for the first time, as far as it remembers."""
+    fresh = np.zeros(len(nodes), bool)
+    for at, node in enumerate(nodes.tolist()):
+        if node not in seen:
+            seen.add(node)
+            fresh[at] = True
+    if len(seen) > REMEMBERED:
+        seen.clear()
+    return fresh
+
+
+def _signatures(codes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """A bitmap per set, with a bit for each shingle's remainder by the bitmap's length.
+
+    Lengths are powers of two, so a longer bitmap folds onto a shorter one.
+    """
+    sizes = np.diff(first)
+    bits = SIGNATURE_BITS << np.ceil(np.log2(np.maximum(2 * sizes / SIGNATURE_BITS, 1))).astype(np.int64)
+    begin = np.concatenate([[0], np.cumsum(bits)])
+    marked = np.zeros(begin[-1], bool)
+    marked[np.repeat(begin[:-1], sizes) + (codes % np.repeat(bits, sizes).astype(np.uint64)).astype(np.int64)] = True
+    return pa.Array.from_buffers(
+        pa.binary(), len(sizes), [None, pa.py_buffer((begin // 8).astype(np.int32)), pa.py_buffer(np.packbits(marked))]
+    )
+
+
 def _leading(length: int, percent: int, levels: np.ndarray):
     """Documents -> the leading shingles of each set, once per task for equal sets."""
 
@@ -114,13 +141,7 @@ def _leading(length: int, percent: int, levels: np.ndarray):
                 ids, first = shingle_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], length)
                 codes = _coded(ids, first, levels)
                 nodes, sizes = _nodes(codes, first), np.diff(first)
-                fresh = np.zeros(len(nodes), bool)
-                for at, node in enumerate(nodes.tolist()):
-                    if node not in seen:
-                        seen.add(node)
-                        fresh[at] = True
-                if len(seen) > REMEMBERED:
-                    seen.clear()
+                fresh = _fresh(nodes, seen)
                 text = np.repeat(np.arange(len(sizes)), sizes)
                 rest = sizes[text] - (np.arange(len(codes)) - first[:-1][text])
                 keep = fresh[text] & (100 * rest >= percent * sizes[text])
@@ -144,14 +165,10 @@ def _profiles(length: int, levels: np.ndarray, id_type: pa.DataType):
             for low, high in row_groups(offsets):
                 ids, first = shingle_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], length)
                 codes, sizes = _coded(ids, first, levels), np.diff(first)
-                bits = np.zeros((high - low, SIGNATURE_BITS), bool)
-                text = np.repeat(np.arange(high - low), sizes)
-                bits[text, (codes % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = True
-                signatures = [row.tobytes() for row in np.packbits(bits, axis=1)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(low, high - low).cast(id_type), pa.array(sizes),
-                        pa.array(_nodes(codes, first), mask=sizes == 0), pa.array(signatures, pa.binary()),
+                        pa.array(_nodes(codes, first), mask=sizes == 0), _signatures(codes, first),
                     ],
                     names=["doc_id", "n_shingles", "node", "signature"],
                 )
@@ -160,9 +177,13 @@ def _profiles(length: int, levels: np.ndarray, id_type: pa.DataType):
 
 
 def _sets(length: int, levels: np.ndarray, wanted: np.ndarray):
-    """Documents -> node and sorted set of those that the filter ``wanted`` lets through."""
+    """Documents -> node and sorted set of those that the filter ``wanted`` lets through.
+
+    A task sends equal sets once.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
             for low, high in row_groups(offsets):
@@ -171,6 +192,7 @@ def _sets(length: int, levels: np.ndarray, wanted: np.ndarray):
                 nodes = _nodes(codes, first)
                 bit = nodes & (FILTER_BITS - 1)
                 keep = (wanted[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) == 1
+                keep[keep] = _fresh(nodes[keep], seen)
                 sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(codes.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), sets], names=["node", "shingles"]).filter(pa.array(keep))
 
@@ -190,21 +212,30 @@ def _filter(nodes: DataFrame) -> np.ndarray:
     return out
 
 
+def _only_in_one(a: list[bytes], b: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of bitmaps, the bits set in the first only and in the second only."""
+    out = np.zeros((2, len(a)), np.int64)
+    lengths = np.array([[len(x), len(y)] for x, y in zip(a, b)])
+    for sizes in np.unique(lengths, axis=0):
+        at = np.flatnonzero((lengths == sizes).all(1))
+        short = int(sizes.min())
+        x, y = (
+            np.bitwise_or.reduce(np.frombuffer(b"".join([side[i] for i in at]), np.uint8).reshape(len(at), -1, short), 1)
+            for side in (a, b)
+        )
+        out[0, at], out[1, at] = (np.bitwise_count(d).sum(1, dtype=np.int64) for d in (x & ~y, y & ~x))
+    return out[0], out[1]
+
+
 def _possible(percent: int):
     """Pairs with signatures -> those whose overlap can still be large enough."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                a, b = (
-                    np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1)
-                    for c in ("signature_a", "signature_b")
-                )
-                sizes_a, sizes_b = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
-                most = np.minimum(
-                    sizes_a - np.bitwise_count(a & ~b).sum(1, dtype=np.int64),
-                    sizes_b - np.bitwise_count(b & ~a).sum(1, dtype=np.int64),
-                )
+                only_a, only_b = _only_in_one(*(batch.column(f"signature_{side}").to_pylist() for side in "ab"))
+                sizes_a, sizes_b = (batch.column(f"size_{side}").to_numpy() for side in "ab")
+                most = np.minimum(sizes_a - only_a, sizes_b - only_b)
                 keep = pa.array((100 + percent) * most >= percent * (sizes_a + sizes_b))
                 yield batch.select(["a", "b"]).filter(keep)
 
@@ -256,29 +287,31 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     leading = docs.select("text").mapInArrow(
         _leading(length, percent, levels), "shingle long, node long, size int, rest int"
     )
-    # A shingle seen by one document only can't link anything.
+    # All of this is dealt out by shingle once. A shingle seen in one set only can't link anything.
     together = Window.partitionBy("shingle")
-    leading = leading.withColumn("least", F.min("node").over(together)).withColumn("most", F.max("node").over(together))
-    shared = saved(leading.where("least < most").drop("least", "most"), "shared-shingles")
-    band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9).cast("int")
+    shared = leading.withColumn("least", F.min("node").over(together)).withColumn("most", F.max("node").over(together))
+    shared = shared.where("least < most").drop("least", "most").distinct()
+    own = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9).cast("int")
     tile = Window.partitionBy("shingle", "band")
-    tiles = shared.distinct().withColumn("band", F.explode(F.array(band, band + 1)))
-    tiles = tiles.withColumn("members", F.count("*").over(tile)).where("members > 1")
     order = tile.orderBy("size", "node")
-    near = tiles.select(
-        F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("rest").alias("rest_b"),
-        F.lag("node").over(order).alias("a"), F.lag("size").over(order).alias("size_a"),
-        F.lag("rest").over(order).alias("rest_a"),
-    )
     # What follows a common shingle in both sets bounds what else they can share.
     enough = (100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    before = {f"{c}_a": F.lag(c).over(order) for c in ("node", "size", "rest")}
+    tiles = (
+        shared.withColumn("own", own).withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
+        .withColumn("members", F.count("*").over(tile)).withColumn("top", F.max("own").over(tile))
+        # Without a set of its own band, a tile repeats part of the one before.
+        .where("members > 1 and top = band")
+        .withColumns(before).withColumns({"size_b": F.col("size"), "rest_b": F.col("rest")})
+        .withColumn("neighbour", F.when(enough, F.col("node_a")))
+        .where("members > 2 or neighbour is not null")
+    )
+    tiles = saved(tiles.select("shingle", "band", "node", "size", "rest", "members", "neighbour"), "tiles")
 
     def named(pairs: DataFrame) -> DataFrame:
-        return pairs.where(F.col("a").isNotNull() & enough).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        ).where("a < b").distinct()
+        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
 
-    near = saved(named(near), "near-sets")
+    near = named(tiles.where("neighbour is not null").select(F.col("neighbour").alias("a"), F.col("node").alias("b")))
     signatures = saved(
         profiles.where("node is not null").groupBy("node").agg(
             F.first("n_shingles").alias("size"), F.first("signature").alias("signature")
@@ -297,11 +330,8 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
             sides(pairs, signatures, "size", "signature").mapInArrow(_possible(percent), "a long, b long"), "possible-pairs"
         )
         wanted = _filter(possible.select(F.col("a").alias("node")).union(possible.select("b")))
-        sets = saved(
-            docs.select("text").mapInArrow(_sets(length, levels, wanted), "node long, shingles array<long>")
-            .groupBy("node").agg(F.first("shingles").alias("shingles")),
-            "shingle-sets",
-        )
+        sets = docs.select("text").mapInArrow(_sets(length, levels, wanted), "node long, shingles array<long>")
+        sets = sets.groupBy("node").agg(F.first("shingles").alias("shingles"))
         return sides(possible, sets, "shingles").mapInArrow(_linked(percent), "a long, b long")
 
     links = saved(checked(near), "set-links")
@@ -314,10 +344,12 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         ).drop("_node")
 
     # Two documents alone in a tile have been compared as neighbours.
-    tiles = with_part(tiles.where("members > 2"), parts)
+    tiles = with_part(tiles.where("members > 2").drop("members", "neighbour"), parts)
+    apart = tiles.groupBy(F.col("shingle").alias("_shingle"), F.col("band").alias("_band")).agg(
+        F.min("component").alias("main"), F.max("component").alias("last")
+    ).where("last > main").drop("last")
     mixed = saved(
-        tiles.withColumn("main", F.min("component").over(tile)).withColumn("last", F.max("component").over(tile))
-        .where("last > main").drop("last"),
+        tiles.join(apart, (F.col("shingle") == F.col("_shingle")) & (F.col("band") == F.col("_band"))).drop("_shingle", "_band"),
         "mixed-tiles",
     )
     left = mixed.where("component > main").select(
@@ -326,7 +358,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     right = mixed.select(
         "shingle", "band", *[F.col(c).alias(f"{c}_b") for c in ("size", "rest", "component")], F.col("node").alias("b")
     )
-    across = left.join(right, ["shingle", "band"]).where("component_a > component_b")
+    across = left.join(right, ["shingle", "band"]).where("component_a > component_b").where(enough)
     more = saved(checked(named(across)), "set-links")
     parts = components(links.union(more))
     grouped = with_part(profiles.drop("signature"), parts)
