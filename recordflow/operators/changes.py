@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def classify_change(old_length, new_length, old_mtime, new_mtime):
     """The change type of one path, or null when it is unchanged."""
     return (
@@ -45,12 +44,11 @@ def snapshot_order(listings: DataFrame) -> DataFrame:
     )
 
 
-def change_report(listings: DataFrame) -> DataFrame:
-    """Changes between every pair of consecutive snapshots of a listing table.
+def paired_listings(listings: DataFrame) -> DataFrame:
+    """Every path of each pair of consecutive snapshots, with both its states.
 
-    ``listings`` has ``snapshot_id, taken_at, path, length, mtime``;
-    identical repeated rows count once. Returns ``from_snapshot,
-    to_snapshot, path, event_type, old_length, new_length``.
+    Returns ``from_snapshot, to_snapshot, path, o, n``: the path's length and
+    mtime in the earlier and in the later listing, null where it is missing.
 
     Each listing row is the earlier side of the pair that starts at its
     snapshot and the later side of the pair that ends there, so it is
@@ -70,10 +68,20 @@ def change_report(listings: DataFrame) -> DataFrame:
         )).alias("s"),
     ).where(F.col("s.f").isNotNull() & F.col("s.t").isNotNull())
     state = F.struct(F.col("s.length").alias("length"), F.col("s.mtime").alias("mtime"))
-    paired = sides.groupBy(F.col("s.f").alias("from_snapshot"), F.col("s.t").alias("to_snapshot"), "path").agg(
+    return sides.groupBy(F.col("s.f").alias("from_snapshot"), F.col("s.t").alias("to_snapshot"), "path").agg(
         F.max(F.when(F.col("s.old"), state)).alias("o"),
         F.max(F.when(~F.col("s.old"), state)).alias("n"),
     )
+
+
+def change_report(listings: DataFrame) -> DataFrame:
+    """Changes between every pair of consecutive snapshots of a listing table.
+
+    ``listings`` has ``snapshot_id, taken_at, path, length, mtime``;
+    identical repeated rows count once. Returns ``from_snapshot,
+    to_snapshot, path, event_type, old_length, new_length``.
+    """
+    paired = paired_listings(listings)
     event = classify_change(F.col("o.length"), F.col("n.length"), F.col("o.mtime"), F.col("n.mtime"))
     return (
         paired.withColumn("event_type", event)
@@ -85,6 +93,31 @@ def change_report(listings: DataFrame) -> DataFrame:
     )
 
 
+def rename_report(listings: DataFrame) -> DataFrame:
+    """Files that only changed their path between consecutive snapshots.
+
+    A path that vanished and one that appeared are the same file if they agree
+    in length and mtime and no third changed path does; several candidates
+    give no row. Takes listings like ``change_report`` and returns
+    ``from_snapshot, to_snapshot, old_path, new_path, length``.
+    """
+    moved = paired_listings(listings).where(F.col("o").isNull() | F.col("n").isNull())
+    state = F.coalesce("o", "n")
+    return (
+        moved.groupBy(
+            F.col("from_snapshot").cast("int"), F.col("to_snapshot").cast("int"),
+            state["length"].alias("length"), state["mtime"].alias("mtime"),
+        )
+        .agg(
+            F.count("o").alias("gone"), F.count("n").alias("new"),
+            F.max(F.when(F.col("o").isNotNull(), F.col("path"))).alias("old_path"),
+            F.max(F.when(F.col("n").isNotNull(), F.col("path"))).alias("new_path"),
+        )
+        .where("gone = 1 and new = 1")
+        .select("from_snapshot", "to_snapshot", "old_path", "new_path", "length")
+    )
+
+
 def change_counts(report: DataFrame) -> DataFrame:
     """Files and bytes per change type and snapshot pair.
 

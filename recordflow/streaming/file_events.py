@@ -4,16 +4,17 @@ A storage system's own change feed is not available to Spark, so the
 events are derived from directory listings as they are taken: each
 listing (``snapshot_id, taken_at, path, length, mtime``) lands as files in
 a folder, a file stream picks them up, and every micro-batch compares the
-new listings with the newest listing before them. Each changed path gives
+listings that it adds to with the ones before them. Each changed path gives
 one event whose type is ``CREATE``, ``UNLINK``, ``APPEND``, ``TRUNCATE`` or
 ``METADATA`` (see ``recordflow.operators.changes``); a rename is an
 ``UNLINK`` plus a ``CREATE``.
 
 The listings seen so far are kept as a state table partitioned by
-``snapshot_id``, and the events as an event log partitioned by
-``batch_id``. A batch only reads the state of listings taken before its
-own and rewrites its own partitions, so a replayed batch logs the same
-events again instead of duplicates. Event counts per type are written to
+``snapshot_id`` and ``batch_id``, and the events as a log partitioned by
+``to_snapshot``, the later listing of the pair. A listing may arrive in
+several files and batches: each one compares all that has arrived of it and
+replaces its events, so the log is right once the listing is complete, and a
+replayed batch changes nothing. Event counts per type are written to
 the driver's log, as a watcher's log would show them; the events
 themselves stay in the table, however many there are.
 """
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators.changes import change_report
-from recordflow.streaming.storage import has_children
 
 LISTING_SCHEMA = "snapshot_id INT, taken_at TIMESTAMP, path STRING, length BIGINT, mtime BIGINT"
 LISTING_COLUMNS = ["snapshot_id", "taken_at", "path", "length", "mtime"]
@@ -42,40 +42,30 @@ class ListingEventWriter:
         self.events_path = events_path
         self.state_path = state_path
 
-    def _previous(self, spark: SparkSession, first_taken) -> DataFrame | None:
-        """The newest listing in the state taken before ``first_taken``."""
-        if not has_children(spark, self.state_path):
-            return None
-        state = spark.read.schema(LISTING_SCHEMA).parquet(self.state_path).where(F.col("taken_at") < first_taken)
-        latest = state.groupBy("snapshot_id").agg(F.min("taken_at").alias("t")).orderBy(
-            F.col("t").desc(), F.col("snapshot_id").desc()
-        ).limit(1).collect()
-        if not latest:
-            return None
-        return state.where(F.col("snapshot_id") == latest[0]["snapshot_id"])
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*LISTING_COLUMNS).persist()
+        (
+            batch.select(*LISTING_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot_id", "batch_id")
+            .parquet(self.state_path)
+        )
+        state = spark.read.schema(f"{LISTING_SCHEMA}, batch_id BIGINT").parquet(self.state_path)
+        arrived = state.where(F.col("batch_id") == batch_id).groupBy("snapshot_id").agg(F.min("taken_at").alias("t")).collect()
+        if not arrived:
+            return
+        first = min(r["t"] for r in arrived)
+        before = state.where(F.col("taken_at") < first).agg(F.max("taken_at").alias("t")).first()["t"]
+        events = change_report(state.where(F.col("taken_at") >= (before or first))).persist()
         try:
-            first = rows.agg(F.min("taken_at").alias("t")).collect()[0]["t"]
-            if first is None:
-                return
-            previous = self._previous(spark, first)
-            listings = rows if previous is None else previous.unionByName(rows)
-            events = change_report(listings)
-            events.write.mode("overwrite").parquet(f"{self.events_path}/batch_id={batch_id}")
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("snapshot_id")
-                .parquet(self.state_path)
-            )
-            logged = spark.read.parquet(f"{self.events_path}/batch_id={batch_id}")
-            for r in logged.groupBy("event_type").count().orderBy("event_type").collect():
-                log.info("batch %d: %d %s events", batch_id, r["count"], r["event_type"])
+            for snapshot in sorted(r["snapshot_id"] for r in arrived):
+                new = events.where(F.col("to_snapshot") == snapshot)
+                new.drop("to_snapshot").write.mode("overwrite").parquet(f"{self.events_path}/to_snapshot={snapshot}")
+                for r in new.groupBy("event_type").count().orderBy("event_type").collect():
+                    log.info("listing %d: %d %s events", snapshot, r["count"], r["event_type"])
         finally:
-            rows.unpersist()
+            events.unpersist()
 
 
 def listing_event_stream(

@@ -171,6 +171,24 @@ def test_listing_event_stream_logs_changes_and_replays_safely(spark, scratch):
 
     want = rows(change_report(listings))
     assert rows(logged_events(spark, events)) == want
-    last = spark.read.parquet(events).agg(F.max("batch_id")).collect()[0][0]
+    last = spark.read.parquet(state).agg(F.max("batch_id")).collect()[0][0]
     ListingEventWriter(events, state)(listings.where(F.col("snapshot_id") == 3), last)
     assert rows(logged_events(spark, events)) == want
+
+
+def test_listing_in_several_files_gives_the_events_of_the_whole(spark, scratch):
+    from test_operators import _listings
+
+    from recordflow.operators.changes import change_report
+    from recordflow.streaming.file_events import listing_event_stream, logged_events
+
+    listings = _listings(spark)
+    folder, ck = os.path.join(scratch, "parts"), os.path.join(scratch, "parts_ck")
+    events, state = os.path.join(scratch, "parts_events"), os.path.join(scratch, "parts_state")
+    for snapshot in sorted(r[0] for r in listings.select("snapshot_id").distinct().collect()):
+        for part in (0, 1):
+            half = listings.where((F.col("snapshot_id") == snapshot) & (F.crc32("path") % 2 == part))
+            half.coalesce(1).write.mode("append").parquet(folder)
+            await_bounded(listing_event_stream(spark, folder, events, state, ck, ONCE, max_files_per_trigger=1))
+    got = sorted(map(tuple, logged_events(spark, events).collect()), key=str)
+    assert got == sorted(map(tuple, change_report(listings).collect()), key=str)
