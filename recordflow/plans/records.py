@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.codec import decode_utf8, int_bytes
 from recordflow.operators import profiles
 from recordflow.operators.cells import undeclared_family_cells as undeclared
+from recordflow.operators.context import with_last_speed
 from recordflow.operators.delivery import late_records, lateness_profile, retry_report
 from recordflow.operators.outcomes import REASON, divert
 from recordflow.operators.records import (
@@ -162,3 +163,11 @@ def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     redeliveries of one position, and payloads sent again at a later offset."""
     report = retry_report(decoded_records(spark, tables_dir))
     return report.where((F.col("n_redelivered") > 0) | (F.col("n_repeated") > 0))
+
+
+def alert_speed_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle alert with the last speed that the vehicle reported before it."""
+    cells = payload_cells_op(decoded_records(spark, tables_dir), on_error="reject", keep=("ts",))
+    cells = cells.where(F.col(REASON).isNull())
+    speeds = cells.where((F.col("topic") == TELEMETRY_TOPIC) & (F.col("family") == "driverInfo") & (F.col("qualifier") == "speed"))
+    return with_last_speed(cells.where(F.col("topic") == ALERTS_TOPIC), speeds)
