@@ -12,10 +12,12 @@ all documents:
   above.
 * The pairs left are decided by intersecting their sorted sets.
 
-Documents with equal sets are one node from the start. In each tile,
-neighbours by size are compared first. Only tiles whose documents aren't
-connected by then are compared further, and only across components, so large
-groups of near copies never turn into all their pairs.
+Documents with equal sets are one node from the start. In each tile, neighbours in
+one of a few shuffled orders are compared first, and each document with the one
+that shares most tiles with others: a copy with few changes, which is like most of
+its group. Nearly all of a large group connects this way, at a cost that grows with
+the number of rows. Only tiles whose documents aren't connected by then are compared
+further, only across components, and with the bitmaps tested inside the join.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.graphs import components
@@ -34,7 +36,13 @@ from recordflow.llm.texts import GOLDEN, Words, mix, row_groups, saved, starts_w
 COUNTERS = 1 << 16
 
 #: Bits of the smallest signature; larger sets have at least two bits per shingle.
-SIGNATURE_BITS = 256
+SIGNATURE_BITS = 512
+
+#: Numbers of 64 bits that hold the smallest signature.
+MARKS = [f"mark_{i}" for i in range(SIGNATURE_BITS // 64)]
+
+#: Different orders in which tiles are put to find neighbours and middles.
+ORDERS = 16
 
 #: Bits of the filter that tells which sets must be built for pairs.
 FILTER_BITS = 1 << 23
@@ -227,6 +235,17 @@ def _only_in_one(a: list[bytes], b: list[bytes]) -> tuple[np.ndarray, np.ndarray
     return out[0], out[1]
 
 
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Nodes with signatures -> the signatures folded to the shortest length, as numbers."""
+    for batch in batches:
+        folded = [
+            np.bitwise_or.reduce(np.frombuffer(bits, np.int64).reshape(-1, len(MARKS)), 0)
+            for bits in batch.column("signature").to_pylist()
+        ]
+        columns = np.array(folded, np.int64).reshape(-1, len(MARKS)).T
+        yield pa.RecordBatch.from_arrays([batch.column("node"), *map(pa.array, columns)], names=["node", *MARKS])
+
+
 def _possible(percent: int):
     """Pairs with signatures -> those whose overlap can still be large enough."""
 
@@ -293,7 +312,8 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     shared = shared.where("least < most").drop("least", "most").distinct()
     own = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9).cast("int")
     tile = Window.partitionBy("shingle", "band")
-    order = tile.orderBy("size", "node")
+    shuffled = F.xxhash64("node", F.pmod("shingle", F.lit(ORDERS)))
+    order = tile.orderBy(shuffled, "node")
     # What follows a common shingle in both sets bounds what else they can share.
     enough = (100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("size_a") + F.col("size_b"))
     before = {f"{c}_a": F.lag(c).over(order) for c in ("node", "size", "rest")}
@@ -311,7 +331,17 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     def named(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
 
-    near = named(tiles.where("neighbour is not null").select(F.col("neighbour").alias("a"), F.col("node").alias("b")))
+    # Two documents alone in a tile are neighbours, which settles them.
+    crowded = tiles.where("members > 2").drop("members", "neighbour")
+    shares = crowded.groupBy(F.col("node").alias("_node")).agg(F.count("*").alias("shares"))
+    ranked = crowded.join(shares, F.col("node") == F.col("_node")).withColumn(
+        "weight", F.col("shares") * (4096 + F.pmod(shuffled, F.lit(1024)))
+    )
+    middles = ranked.groupBy("shingle", "band").agg(F.max(F.struct("weight", "node"))["node"].alias("middle"))
+    near = named(
+        tiles.where("neighbour is not null").select(F.col("neighbour").alias("a"), F.col("node").alias("b"))
+        .union(crowded.join(middles, ["shingle", "band"]).select(F.col("middle").alias("a"), F.col("node").alias("b")))
+    )
     signatures = saved(
         profiles.where("node is not null").groupBy("node").agg(
             F.first("n_shingles").alias("size"), F.first("signature").alias("signature")
@@ -343,8 +373,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
             "component", F.coalesce("component", "node")
         ).drop("_node")
 
-    # Two documents alone in a tile have been compared as neighbours.
-    tiles = with_part(tiles.where("members > 2").drop("members", "neighbour"), parts)
+    tiles = with_part(crowded, parts)
     apart = tiles.groupBy(F.col("shingle").alias("_shingle"), F.col("band").alias("_band")).agg(
         F.min("component").alias("main"), F.max("component").alias("last")
     ).where("last > main").drop("last")
@@ -352,13 +381,24 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         tiles.join(apart, (F.col("shingle") == F.col("_shingle")) & (F.col("band") == F.col("_band"))).drop("_shingle", "_band"),
         "mixed-tiles",
     )
-    left = mixed.where("component > main").select(
-        "shingle", "band", *[F.col(c).alias(f"{c}_a") for c in ("size", "rest", "component")], F.col("node").alias("a")
-    )
-    right = mixed.select(
-        "shingle", "band", *[F.col(c).alias(f"{c}_b") for c in ("size", "rest", "component")], F.col("node").alias("b")
+    members = mixed.select("node").distinct()
+    marks = members.join(signatures.select("node", "signature"), "node").mapInArrow(
+        _marks, ", ".join(f"{c} long" for c in ["node", *MARKS])
     )
-    across = left.join(right, ["shingle", "band"]).where("component_a > component_b").where(enough)
+    mixed = mixed.join(marks, "node")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        renamed = {c: f"{c}_{name}" for c in ("size", "rest", "component", *MARKS)}
+        return rows.drop("main").withColumnsRenamed(renamed | {"node": name})
+
+    def lacking(one: str, other: str) -> Column:
+        """At least so many shingles of one set aren't in the other."""
+        return sum(F.bit_count(F.col(f"{m}_{one}").bitwiseAND(F.bitwise_not(f"{m}_{other}"))) for m in MARKS)
+
+    most = F.least(F.col("size_a") - lacking("a", "b"), F.col("size_b") - lacking("b", "a"))
+    alike = (100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))
+    across = side(mixed.where("component > main"), "a").join(side(mixed, "b"), ["shingle", "band"])
+    across = across.where("component_a > component_b").where(enough).where(alike)
     more = saved(checked(named(across)), "set-links")
     parts = components(links.union(more))
     grouped = with_part(profiles.drop("signature"), parts)
