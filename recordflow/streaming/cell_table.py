@@ -6,8 +6,8 @@ it (``batch_id BIGINT``). The table is registered in the session catalog
 at an explicit location, so it outlives the session: opening it again in a
 new session re-registers it and recovers its partitions.
 
-Beside the data, two small hidden tables hold the metadata, which Spark's
-readers skip because their names start with ``_``:
+Beside the data, hidden folders hold the metadata and compacted cells, which
+Spark's readers skip because their names start with ``_``:
 
 * ``_families``: the declared column families and how many versions each
   keeps. A cell in an undeclared family is an error, as in a wide-column
@@ -15,6 +15,7 @@ readers skip because their names start with ``_``:
 * ``_sequence``: per written batch, the highest sequence number (version)
   it used, so that the next batch - or a replay after a restart - knows
   where its numbers start without scanning the cells.
+* ``_folded``: cells of many batches in a few large files, see ``compaction``.
 
 One streaming writer owns a table: the checkpoint it was first written
 with is recorded in ``_writer``, and a different or fresh checkpoint on a
@@ -27,12 +28,16 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.streaming.storage import has_children, path_exists, qualified
 
 CELL_COLUMNS = "row_key BINARY, family STRING, qualifier STRING, value BINARY, version BIGINT"
+
+#: Batches above ``after`` and up to ``upto`` whose cells ``folder`` holds.
+FOLDED_NOTE = "after BIGINT, upto BIGINT, n_cells BIGINT, folder STRING"
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -65,9 +70,33 @@ class CellTable:
     def writer_path(self) -> str:
         return f"{self.location.rstrip('/')}/_writer"
 
+    @property
+    def folded_path(self) -> str:
+        return f"{self.location.rstrip('/')}/_folded"
+
+    def folded(self, spark: SparkSession) -> list[Row]:
+        """The notes of compacted batches that count, first batches first.
+
+        Each continues where the one before ends; of several that could, the one
+        that reaches furthest does.
+        """
+        notes = f"{self.folded_path}/notes"
+        if not path_exists(spark, notes):
+            return []
+        parts, last = [], -1
+        for note in spark.read.schema(FOLDED_NOTE).parquet(notes).orderBy("after", F.desc("upto"), "folder").collect():
+            if note["after"] == last:
+                parts.append(note)
+                last = note["upto"]
+        return parts
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """All cells, with ``batch_id``."""
-        return spark.table(self.name)
+        """All cells, with ``batch_id``; compacted batches come from their larger files."""
+        cells, parts = spark.table(self.name), self.folded(spark)
+        if not parts:
+            return cells
+        larger = spark.read.schema(cells.schema).parquet(*[f"{self.folded_path}/{part['folder']}" for part in parts])
+        return larger.unionByName(cells.where(F.col("batch_id") > parts[-1]["upto"]))
 
     def is_empty(self, spark: SparkSession) -> bool:
         """True if no batch has left cells, not even one that failed before noting them."""

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from recordflow.sources.topics import TOPIC_SCHEMA
 from recordflow.streaming.cell_table import create_cell_table, open_cell_table
+from recordflow.streaming.compaction import compact_cells
 from recordflow.streaming.ingest import CellBatchWriter, IngestOptions, start_cell_ingest
+from recordflow.streaming.readings import HourlyPartWriter, hourly_readings, hourly_readings_stream
 from recordflow.streaming.runs import await_bounded
 
 ONCE = {"availableNow": True}
@@ -152,6 +154,44 @@ def test_create_twice_keeps_families(spark, scratch):
     assert again.families == {"driverInfo": 1}
 
 
+def test_compaction_keeps_cells_and_the_ingest_going(spark, paths):
+    table = create_cell_table(spark, "folded_cells", paths["table"], {"driverInfo": 1})
+    assert compact_cells(spark, table) == 0
+    for wave in range(3):
+        _stage(spark, paths["src"], _wave(4 * wave, 4), f"w{wave}")
+        _ingest(spark, paths["src"], table, paths["ck"], paths["rejects"])
+    before, files = _cells(spark, table), len(table.read(spark).inputFiles())
+    # What an interrupted compaction leaves: cells without a note.
+    table.read(spark).write.parquet(f"{table.folded_path}/cells-unfinished")
+    assert _cells(spark, table) == before
+    assert compact_cells(spark, table) == 12
+    assert compact_cells(spark, table) == 0
+    assert _cells(spark, table) == before
+    assert len(table.read(spark).inputFiles()) < files
+    options = IngestOptions("message", 4, "reject", paths["rejects"], 2, False)
+    CellBatchWriter(table, options)(spark.read.schema(TOPIC_SCHEMA).parquet(f"{paths['src']}-w2"), before[-1][3])
+    assert _cells(spark, table) == before
+    _stage(spark, paths["src"], _wave(12, 2), "w3")
+    _ingest(spark, paths["src"], table, paths["ck"], paths["rejects"])
+    after = _cells(spark, open_cell_table(spark.newSession(), "folded_cells", paths["table"]))
+    assert [cell[1] for cell in after] == list(range(1, 15))
+    compact_cells(spark, table)
+    assert _cells(spark, table) == after
+
+
+def test_hourly_readings_count_late_records_and_survive_replays(spark, paths):
+    rows = [("k", f"veh-1,driverInfo,speed,{value}", "vehicle-telemetry", 0, at)
+            for at, value in ((10, "1.5"), (3700, "-2"), (20, "4"), (30, "fast"), (40, "1e3"))]
+    rows += [("k", "veh-1,location,lat,37", "vehicle-telemetry", 0, 50), ("k", None, "vehicle-telemetry", 0, 60)]
+    for name, wave in (("first", rows[:2]), ("late", rows[2:])):
+        _stage(spark, paths["src"], wave, name)
+        await_bounded(hourly_readings_stream(spark, ["vehicle-telemetry"], paths["src"], paths["table"], paths["ck"], ONCE))
+    for _ in range(2):
+        got = sorted(tuple(r)[3:] for r in hourly_readings(spark, paths["table"]).collect())
+        assert got == [(1, -2.0, -2.0, -2.0), (2, 1.5, 4.0, 2.75)]
+        HourlyPartWriter(paths["table"], "driverInfo")(spark.read.schema(TOPIC_SCHEMA).parquet(f"{paths['src']}-late"), 1)
+
+
 def test_listing_event_stream_logs_changes_and_replays_safely(spark, scratch):
     from test_operators import _listings
 
