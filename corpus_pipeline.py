@@ -18,7 +18,7 @@ from recordflow.llm.mixing import mix_sources
 from recordflow.llm.queries import TRAINING_ROWS
 from recordflow.llm.repeated_passages import remove_repeated_passages
 from recordflow.llm.similar_sets import similar_documents
-from recordflow.llm.texts import saved
+from recordflow.llm.texts import document_key, saved
 from recordflow.llm.tokenizer import encode_texts
 from recordflow.llm.toxicity import learn_lexicon, score_toxicity
 from recordflow.session import read_table
@@ -31,9 +31,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group that shares at least 80% of its 5-word shingles."""
-    groups = similar_documents(docs, 5, 80).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(groups, F.col("doc_id") == F.col("_kept"), "left_semi")
+    """One document of each group that shares at least 80% of its 5-word shingles.
+
+    It is the one with the smallest id. Documents without an id come last, and of
+    several under one id any one stays. Texts without words have no copies and all stay.
+    """
+    row = F.struct(document_key(docs).alias("key"), F.xxhash64(*docs.columns).alias("content"))
+    groups = similar_documents(docs.select(row.alias("doc_id"), "text"), 5, 80)
+    # Rows that are equal in all columns share their key, so one of them is picked at the end.
+    repeated = (F.count("*") > 1) & (F.max("n_shingles") > 0)
+    first = saved(
+        groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_first")).agg(repeated.alias("_repeated")),
+        "first-documents",
+    )
+    kept = docs.withColumn("_row", row).join(first, F.col("_row") == F.col("_first"))
+    single = kept.where("_repeated").dropDuplicates(["_row"])
+    return kept.where("not _repeated").union(single).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
