@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.llm.licenses import scan_licenses
+from recordflow.llm.licenses import known_licenses, scan_licenses
 from recordflow.llm.mixing import mix_sources, source_targets
 from recordflow.llm.repeated_bytes import remove_repeated_bytes
 from recordflow.llm.repeated_passages import COVER, PERIOD, remove_repeated_passages
@@ -158,6 +158,28 @@ def test_licenses_are_found_whole_and_slightly_changed(spark):
     ]
 
 
+def test_whole_texts_later_parts_and_usual_notices_name_their_license(spark):
+    texts = dict(known_licenses())  # the last entry of each name is its whole text
+    words = {name: text.split() for name, text in texts.items()}
+    notices = [
+        ("MIT", "Licensed under the MIT License"), ("MIT", "Distributed under the MIT License."),
+        ("BSD-2-Clause", "It is under the BSD 2-Clause License."), ("ISC", "released under the ISC licence"),
+        ("GPL-2.0", "under the terms of the GNU General Public License, version 2"), ("LGPL-2.1", "licensed under the LGPL v2.1"),
+        ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 "
+                    "of the License, or (at your option) any later version"),
+        ("AGPL-3.0", "under the GNU Affero General Public License v3"), ("MPL-2.0", "This Source Code Form is subject to the terms of "
+                                                                            "the Mozilla Public License, v. 2.0."),
+        ("CC0-1.0", "released under the CC0 1.0 license"), ("CC-BY-SA-4.0", "shared under CC BY-SA 4.0"),
+    ]
+    parts = [(name, " ".join(words[name][len(words[name]) // 2:][:200])) for name in ("Apache-2.0", "GPL-2.0", "MPL-2.0", "CC0-1.0")]
+    rows = [*texts.items(), *notices, *parts]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = defaultdict(list)
+    for row in scan_licenses(docs).collect():
+        got[row.doc_id].append(row.license)
+    assert [(name, got[i]) for i, (name, _) in enumerate(rows)] == [(name, [name]) for name, _ in rows]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
