@@ -2,7 +2,8 @@
 
 Entries are word beginnings. Texts are folded first: lower case, look-alike
 letters of other alphabets and digits that stand for letters become Latin
-letters, so that spellings meant to slip through still match. One pass of an
+letters, so that spellings meant to slip through still match. White space and
+punctuation of any alphabet separate words. One pass of an
 Aho-Corasick automaton adds up the weights of all entries and takes back those
 inside exception phrases. The sum is divided by a slowly growing function of
 the text's length.
@@ -11,6 +12,8 @@ the text's length.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -30,16 +33,29 @@ LOOKALIKES = {
 #: Digits and signs written in place of letters.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
-SPACES = dict.fromkeys("\t\n\v\f\r", " ")
-FOLDED = str.maketrans(LOOKALIKES | SUBSTITUTES | SPACES)
+
+class Folding(dict):
+    """A translation table that turns all but letters, their marks and digits into spaces."""
+
+    def __missing__(self, code: int) -> int:
+        self[code] = code if unicodedata.category(chr(code))[0] in "LMN" else ord(" ")
+        return self[code]
+
+
+#: Asterisks stay at first, as those inside a word stand for letters.
+FOLDED = Folding(str.maketrans(LOOKALIKES | SUBSTITUTES | {"*": "*"}))
+OUTER_ASTERISKS = re.compile(r"(?<!\w)\*+|\*+(?!\w)")
 
 #: Shortest and longest word beginning that is learned.
 SHORTEST, LONGEST = 4, 9
 
 
 def folded(text: str) -> str:
-    """The text as the lexicon sees it, with a space before and after."""
-    return f" {text.lower().translate(FOLDED)} "
+    """The text's words as the lexicon sees them, with one space before and after each."""
+    text = text.lower().translate(FOLDED)
+    if "*" in text:
+        text = OUTER_ASTERISKS.sub(" ", text)
+    return f" {' '.join(text.split())} "
 
 
 @dataclass

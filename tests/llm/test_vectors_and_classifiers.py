@@ -83,6 +83,15 @@ def test_a_learned_lexicon_finds_held_out_and_disguised_insults(spark, comments)
     assert all((r.toxicity >= 0.5) == r.label and 0 <= r.toxicity <= 1 for r in score_toxicity(table, lexicon).collect())
 
 
+def test_insults_count_after_any_mark_or_white_space(spark, comments):
+    lexicon = learn_lexicon(comments[:600])
+    forms = ['"nitwit"', "(nitwit)", "[nitwit]", "*nitwit*", "you-nitwit", "you\u00a0nitwit", "\u201cnitwit\u201d", "so,nitwit", "_nitwit_"]
+    table = spark.createDataFrame([(f"what a {form} here",) for form in forms], "text string")
+    assert all(r.toxicity >= 0.5 for r in score_toxicity(table, lexicon).collect())
+    quoted = learn_lexicon([(text.replace("nitwit", '"nitwit"'), label) for text, label in comments[:600]])
+    assert quoted.weights == lexicon.weights
+
+
 def test_exception_phrases_take_back_their_matches():
     lexicon = Lexicon({"trash": 2.0}, ["trash can"])
     automaton = lexicon.automaton()
