@@ -128,7 +128,13 @@ def nearest_neighbours(
     probing = in_blocks(
         searched.mapInArrow(_hashed(tables, probes), f"table int, axis int, {kind}"), keys, QUERIES, "queries"
     )
-    found = probing.join(given, keys).mapInArrow(_scored(count + 1), "query_id long, vec_id long").distinct()
+    pairs = "query_id long, vec_id long"
+    found = saved(probing.join(given, keys).mapInArrow(_scored(count + 1), pairs).distinct(), "found-neighbours")
+    # Queries that found too few are compared with all vectors.
+    enough = found.groupBy(F.col("query_id").alias("_done")).count().where(F.col("count") > count).select("_done")
+    short = searched.join(enough, F.col("vec_id") == F.col("_done"), "left_anti")
+    every = in_blocks(short, [], QUERIES, "queries").crossJoin(in_blocks(kept, [], CANDIDATES, "candidates"))
+    found = found.union(every.mapInArrow(_scored(count + 1), pairs)).distinct()
     exact = found.join(kept, "vec_id").join(
         searched.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("of")), "query_id"
     ).select("query_id", "vec_id", "vector", "of").mapInArrow(_exact, "query_id long, vec_id long, score double")

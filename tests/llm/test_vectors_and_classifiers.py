@@ -55,6 +55,13 @@ def test_near_vectors_are_mostly_found_and_scored_exactly(spark):
     assert all(score == pytest.approx(np.dot(vectors[q], vectors[i])) for q in got for i, score in got[q])
 
 
+def test_queries_with_few_near_vectors_still_get_all_there_are(spark):
+    vectors = {0: [1.0] + [0.5] * 15, 1: [-1.0] + [-0.5] * 15, 2: [0.0] * 15 + [1.0]}
+    table = spark.createDataFrame([*vectors.items()], "vec_id long, vector array<double>")
+    got = found(nearest_neighbours(table, table, 20).collect())
+    assert {q: [i for i, _ in rows] for q, rows in got.items()} == {0: [2, 1], 1: [2, 0], 2: [0, 1]}
+
+
 def test_components_follow_long_chains(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 101), (101, 101), (102, 100)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
