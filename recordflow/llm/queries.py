@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.llm.alignment import align_tokens, count_links, weigh_links
+from recordflow.llm.byte_pairs import encode_byte_pairs
 from recordflow.llm.exact_top import exact_top, scaled
 from recordflow.llm.labelled import fold_of, training_rows
 from recordflow.llm.licenses import scan_licenses
@@ -61,6 +63,34 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the text that they decode to."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = encode_byte_pairs(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document's tokens of two tokenizers fit together, and how common their links are."""
+    docs, folder = read_table(spark, tables_dir, "documents").select("doc_id", "text"), os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(
+        docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    kept = saved(
+        aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links", "times"), "aligned-tokens"
+    )
+    weighed = weigh_links(kept, saved(count_links(kept), "link-counts"))
+    return weighed.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     docs = read_table(spark, tables_dir, "documents")

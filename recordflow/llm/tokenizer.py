@@ -175,14 +175,14 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(model: bytes) -> PieceEncoder:
+def piece_encoder(model: bytes) -> PieceEncoder:
     """One encoder per Python worker, with its caches, for all its tasks."""
     return PieceEncoder(model)
 
 
 def _encode(model: bytes, with_end: bool, schema: pa.Schema):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        encoder = piece_encoder(model)
         end = [encoder.end_id] if with_end else []
         for batch in batches:
             _, offsets = text_buffer(batch.column("text"))
