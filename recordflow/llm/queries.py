@@ -15,6 +15,7 @@ from recordflow.llm.licenses import scan_licenses
 from recordflow.llm.mixing import source_targets, source_thresholds, with_copies, word_count
 from recordflow.llm.nearest import nearest_neighbours
 from recordflow.llm.quality import fit_quality, score_quality
+from recordflow.llm.ranking import rank_documents
 from recordflow.llm.repeated_bytes import remove_repeated_bytes
 from recordflow.llm.repeated_passages import remove_repeated_passages
 from recordflow.llm.similar_sets import similar_documents
@@ -142,3 +143,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (fold_of(F.col("doc_id")) == 0).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most terms with each benchmark item."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), 50)
