@@ -33,6 +33,10 @@ COMMON_LINKS = 250_000
 #: Bytes of text aligned at a time; a longer text is aligned alone.
 TEXT_BYTES = 1 << 20
 
+#: Characters up to which the library itself finds a text's pieces. It is faster, but
+#: needs memory for a whole text at once.
+LIBRARY_TEXT = 4_000_000
+
 #: Links counted at a time within a task.
 LINKS_AT_ONCE = 4_000_000
 
@@ -129,7 +133,10 @@ def _one(column: pa.ChunkedArray) -> pa.Array:
 
 def _align(byte_source: str, piece_model: bytes, schema: pa.Schema):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from sentencepiece import SentencePieceProcessor
+
         first, second = byte_pair_encoder(byte_source, specials=False), piece_encoder(piece_model)
+        library = SentencePieceProcessor(model_proto=piece_model)
         aligner = TokenAligner(first.texts, second.texts)
         for batch in batches:
             _, offsets = text_buffer(batch.column("text"))
@@ -137,7 +144,8 @@ def _align(byte_source: str, piece_model: bytes, schema: pa.Schema):
                 part = batch.slice(low, high - low)
                 texts = [f" {text}" if text else "" for text in part.column("text").to_pylist()]
                 new = aligner.align(
-                    [first.encode(text) for text in texts], [second.encode(text[1:]) for text in texts],
+                    [first.encode(text) for text in texts],
+                    [(library if len(text) <= LIBRARY_TEXT else second).encode(text[1:]) for text in texts],
                     pa.array([text.encode() for text in texts], pa.binary()),
                 )
                 yield pa.RecordBatch.from_arrays(

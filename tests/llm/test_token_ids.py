@@ -141,6 +141,7 @@ def test_aligned_tokens_equal_brute_force(docs, rows, byte_pair_path, piece_path
 
 def test_a_long_text_is_aligned_whole(docs, byte_pair_path, piece_path):
     long = alignment.align_tokens(docs.where("length(text) > 20000"), byte_pair_path, piece_path)
+    assert long.count() == 2
     for row in long.select("n_a", "n_b", "n_groups", "n_links", "text", "groups").collect():
         assert row.n_links == row.n_a + row.n_b - row.n_groups
         assert row.groups.count(";") == row.n_groups - 1
