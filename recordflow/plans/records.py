@@ -16,6 +16,7 @@ from recordflow.operators.cells import undeclared_family_cells as undeclared
 from recordflow.operators.context import with_last_speed
 from recordflow.operators.delivery import late_records, lateness_profile, retry_report
 from recordflow.operators.outcomes import REASON, divert
+from recordflow.operators.places import coordinate, nearest_places
 from recordflow.operators.records import (
     decode_records,
     message_cells as message_cells_op,
@@ -29,6 +30,7 @@ from recordflow.operators.records import (
 )
 from recordflow.operators.sequence import sequence_keys as sequence_keys_op
 from recordflow.session import read_table, scratch_dir
+from recordflow.sources.text import csv_records
 
 TELEMETRY_TOPIC = "vehicle-telemetry"
 ALERTS_TOPIC = "vehicle-alerts"
@@ -171,3 +173,30 @@ def alert_speed_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = cells.where(F.col(REASON).isNull())
     speeds = cells.where((F.col("topic") == TELEMETRY_TOPIC) & (F.col("family") == "driverInfo") & (F.col("qualifier") == "speed"))
     return with_last_speed(cells.where(F.col("topic") == ALERTS_TOPIC), speeds)
+
+
+def last_positions(cells: DataFrame) -> DataFrame:
+    """Each vehicle's last reported ``lat`` and ``lon``, each from its newest usable cell.
+
+    Values that aren't plain coordinates are skipped, as if they hadn't been sent.
+    Vehicles that lack one of the two are left out.
+    """
+    degrees = F.when(F.col("qualifier") == "lat", coordinate("cell_value", 90)).when(
+        F.col("qualifier") == "lon", coordinate("cell_value", 180)
+    )
+    sent = cells.where(F.col("family") == "driverInfo").withColumn("degrees", degrees).where("degrees IS NOT NULL")
+    newest = [
+        F.max(F.when(F.col("qualifier") == name, F.struct("ts", "src_partition", "src_offset", "degrees"))).alias(name)
+        for name in ("lat", "lon")
+    ]
+    last = sent.groupBy("row_key").agg(*newest).where("lat IS NOT NULL AND lon IS NOT NULL")
+    return last.select("row_key", F.col("lat.degrees").alias("lat"), F.col("lon.degrees").alias("lon"))
+
+
+def nearest_camera(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The CCTV facility nearest to each vehicle's last reported position."""
+    telemetry = decoded_records(spark, tables_dir).where(F.col("topic") == TELEMETRY_TOPIC)
+    cells = payload_cells_op(telemetry, on_error="reject", keep=("ts",)).where(F.col(REASON).isNull())
+    lines = csv_records(read_table(spark, tables_dir, "facility_csv_lines"), keep=("line_id",))
+    cameras = lines.select("line_id", coordinate("_c10", 90).alias("lat"), coordinate("_c11", 180).alias("lon"))
+    return nearest_places(last_positions(cells), cameras, "line_id")
