@@ -4,14 +4,15 @@ Two replay-safe patterns are used:
 
 * **Running aggregates** (``key_counts_stream``, ``regional_totals_stream``)
   keep their state in Spark's state store and emit, per micro-batch, the
-  groups that changed (``update`` mode). Each batch's updates replace that
-  batch's own partition of an updates table, and the current result is the
-  newest update of every group.
+  groups that changed (``update`` mode). The current result is the newest
+  update of every group.
 * **Per-batch partial results** (``agency_counts_stream``,
   ``cell_upsert_stream``) are computed inside ``foreachBatch`` without
   state: each batch writes its partial counts or winning cells, and its
-  rejected rows with their reason, to its own partitions. Reading merges
-  the partials. The same batch replayed writes the same partitions.
+  rejected rows with their reason.
+
+Updates and partial results are merged by key as they pile up, see
+``parts``, so reading a result takes a few files after any number of batches.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from recordflow.operators.outcomes import REASON
 from recordflow.operators.records import decode_records, payload_cells
 from recordflow.sources.text import csv_records
 from recordflow.sources.topics import topic_stream
+from recordflow.streaming.parts import MergedParts, latest_values
 
 
 def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,25 +49,30 @@ def _start(df: DataFrame, fn, checkpoint: str, trigger: dict, mode: str = "appen
     )
 
 
-class BatchPartitionWriter:
-    """``foreachBatch``: replace the batch's own partition of a Parquet folder."""
+class UpdateWriter:
+    """``foreachBatch``: add the changed groups of a running aggregate to its parts."""
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, parts: MergedParts):
+        self.parts = parts
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        self.parts.add(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
 
-def latest_updates(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest emitted row of every group of an updates folder."""
-    best = F.max(F.struct("batch_id", *values))
-    return (
-        spark.read.parquet(path)
-        .groupBy(*keys)
-        .agg(best.alias("_b"))
-        .select(*keys, *[F.col(f"_b.{v}").alias(v) for v in values])
-    )
+def _key_counts(path: str) -> MergedParts:
+    return MergedParts(path, latest_values(["topic", "key"], ["n"]))
+
+
+def _regional_totals(path: str) -> MergedParts:
+    return MergedParts(path, latest_values(["agency"], ["total"]))
+
+
+def _line_counts(out_dir: str) -> MergedParts:
+    return MergedParts(f"{out_dir}/counts", lambda parts: parts.groupBy("key").agg(F.sum("n").alias("n")))
+
+
+def _cells(out_dir: str) -> MergedParts:
+    return MergedParts(f"{out_dir}/cells", latest_by_position)
 
 
 def key_counts_stream(spark: SparkSession, topics: list[str], source_path: str, updates_path: str,
@@ -77,11 +84,11 @@ def key_counts_stream(spark: SparkSession, topics: list[str], source_path: str,
     """
     decoded = decode_records(topic_stream(spark, topics, bootstrap_servers, source_path, **subscription))
     counts = decoded.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, BatchPartitionWriter(updates_path), checkpoint, trigger, "update")
+    return _start(counts, UpdateWriter(_key_counts(updates_path)), checkpoint, trigger, "update")
 
 
 def key_counts_result(spark: SparkSession, updates_path: str) -> DataFrame:
-    return latest_updates(spark, updates_path, ["topic", "key"], ["n"])
+    return _key_counts(updates_path).result(spark).drop("batch_id")
 
 
 def regional_totals_stream(spark: SparkSession, folder: str, updates_path: str, checkpoint: str, trigger: dict,
@@ -91,11 +98,11 @@ def regional_totals_stream(spark: SparkSession, folder: str, updates_path: str,
     records = csv_records(line_stream(spark, folder, max_files_per_trigger))
     kept = fac.threshold_filter(fac.prefix_filter(records, "_c2", prefix), "_c13", threshold)
     totals = kept.groupBy(F.col("_c0").alias("agency")).agg(F.sum(lenient_int("_c4").cast("long")).alias("total"))
-    return _start(totals, BatchPartitionWriter(updates_path), checkpoint, trigger, "update")
+    return _start(totals, UpdateWriter(_regional_totals(updates_path)), checkpoint, trigger, "update")
 
 
 def regional_totals_result(spark: SparkSession, updates_path: str) -> DataFrame:
-    return latest_updates(spark, updates_path, ["agency"], ["total"])
+    return _regional_totals(updates_path).result(spark).drop("batch_id")
 
 
 def titles_stream(spark: SparkSession, folder: str, out_path: str, checkpoint: str, trigger: dict,
@@ -124,9 +131,7 @@ class AgencyPartialWriter:
                 f"{self.out_dir}/rejects/batch_id={batch_id}"
             )
             good = tagged.where(F.col(REASON).isNull())
-            good.groupBy("key").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-                f"{self.out_dir}/partials/batch_id={batch_id}"
-            )
+            _line_counts(self.out_dir).add(good.groupBy("key").agg(F.count(F.lit(1)).alias("n")), batch_id)
         finally:
             tagged.unpersist()
 
@@ -138,7 +143,7 @@ def agency_counts_stream(spark: SparkSession, folder: str, out_dir: str, checkpo
 
 
 def agency_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return fac.count_by_key(spark.read.parquet(f"{out_dir}/partials"))
+    return _line_counts(out_dir).result(spark)
 
 
 class CellUpsertWriter:
@@ -154,8 +159,7 @@ class CellUpsertWriter:
             tagged.where(F.col(REASON).isNotNull()).write.mode("overwrite").parquet(
                 f"{self.out_dir}/rejects/batch_id={batch_id}"
             )
-            winners = latest_by_position(tagged.where(F.col(REASON).isNull()))
-            winners.write.mode("overwrite").parquet(f"{self.out_dir}/cells/batch_id={batch_id}")
+            _cells(self.out_dir).add(latest_by_position(tagged.where(F.col(REASON).isNull())), batch_id)
         finally:
             tagged.unpersist()
 
@@ -173,4 +177,4 @@ def cell_upsert_stream(spark: SparkSession, topics: list[str], source_path: str,
 
 def current_cells_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current cells: per coordinate, the winner with the greatest position."""
-    return latest_by_position(spark.read.parquet(f"{out_dir}/cells"))
+    return _cells(out_dir).result(spark)

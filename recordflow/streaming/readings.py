@@ -1,9 +1,9 @@
 """Hourly statistics of vehicles' numeric readings, kept up to date by a stream.
 
-Each micro-batch writes its own counts, extremes and sums per hour to its own
-partition, and reading merges them. A record therefore counts in its own hour
-however late it arrives, without state that a watermark would have to drop, and
-a replayed batch replaces what it wrote before.
+Each micro-batch adds its own counts, extremes and sums per hour, which are merged
+as they pile up. A record therefore counts in its own hour however late it
+arrives, without state that a watermark would have to drop, and a replayed batch
+replaces what it wrote before.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from recordflow.operators.outcomes import REASON
 from recordflow.operators.records import decode_records, payload_cells
 from recordflow.sources.topics import topic_stream
+from recordflow.streaming.parts import MergedParts
 
 KEYS = ["row_key", "qualifier", "hour"]
 
@@ -38,8 +39,15 @@ def hourly_parts(cells: DataFrame) -> DataFrame:
     )
 
 
+def _merged(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*KEYS).agg(
+        F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"),
+        F.sum("total").cast("decimal(38,9)").alias("total"),
+    )
+
+
 class HourlyPartWriter:
-    """``foreachBatch``: replace the batch's own partition of the hourly parts."""
+    """``foreachBatch``: add the batch's hourly statistics to the others."""
 
     def __init__(self, path: str, family: str):
         self.path = path
@@ -48,7 +56,7 @@ class HourlyPartWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         cells = payload_cells(decode_records(batch), on_error="reject", keep=("ts",))
         cells = cells.where(F.col(REASON).isNull() & (F.col("family") == self.family))
-        hourly_parts(cells).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        MergedParts(self.path, _merged).add(hourly_parts(cells), batch_id)
 
 
 def hourly_readings_stream(spark: SparkSession, topics: list[str], source_path: str | None, path: str, checkpoint: str,
@@ -67,10 +75,7 @@ def hourly_readings_stream(spark: SparkSession, topics: list[str], source_path:
 
 def hourly_readings(spark: SparkSession, path: str) -> DataFrame:
     """Per key, qualifier and hour: the number of readings, their extremes and their mean."""
-    merged = spark.read.parquet(path).groupBy(*KEYS).agg(
-        F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"), F.sum("total").alias("total")
-    )
-    return merged.select(
+    return MergedParts(path, _merged).result(spark).select(
         *KEYS, "n", F.col("least").cast("double").alias("min_value"), F.col("most").cast("double").alias("max_value"),
         (F.col("total").cast("double") / F.col("n")).alias("avg_value"),
     )
