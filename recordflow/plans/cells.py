@@ -3,8 +3,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from recordflow.operators.outcomes import REASON
 from recordflow.operators.records import decode_records, payload_cells
 from recordflow.plans.records import TELEMETRY_TOPIC, VEHICLE_TABLE
 from recordflow.session import read_table, scratch_dir
+from recordflow.streaming.published import publish
 
 
 def cell_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,24 +39,21 @@ def incoming_telemetry_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged.where(F.col(REASON).isNull()).drop(REASON)
 
 
-def merge_into(stored: DataFrame, incoming: DataFrame, path: str) -> DataFrame:
-    """Merge incoming cells into stored ones as a new table below ``path``.
+def merge_into(stored: DataFrame, incoming: DataFrame, name: str, root: str) -> DataFrame:
+    """Merge incoming cells into stored ones as the next version of the table ``name``.
 
-    Each merge writes a folder of its own and returns its rows, one per
-    coordinate. Older ones stay untouched, so ``stored`` may be the result of an
-    earlier merge, and a failed one loses nothing. Rerunning with the same inputs
-    gives the same rows.
+    ``stored`` may be that table itself, with ``cell_value`` as its ``value``. Readers see the
+    version before until the new one is complete. Merging the same cells again gives the
+    same rows.
     """
-    folder = f"{path.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    merge_cells(stored, incoming).write.parquet(folder)
-    return stored.sparkSession.read.parquet(folder)
+    return publish(merge_cells(stored, incoming), name, root)
 
 
 def cell_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert telemetry payload cells into the stored cell table, newest version winning."""
     stored = read_table(spark, tables_dir, "stored_cells")
     incoming = incoming_telemetry_cells(spark, tables_dir)
-    return merge_into(stored, incoming, scratch_dir(spark, "current_cells"))
+    return merge_into(stored, incoming, "current_vehicle_cells", scratch_dir(spark, "current_cells"))
 
 
 def declared_table_families(families: DataFrame, table_name: str) -> dict[str, int]:

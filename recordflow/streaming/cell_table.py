@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.streaming.storage import has_children, path_exists, qualified
+from recordflow.streaming.storage import children, has_children, path_exists, qualified, sql_string
 
 CELL_COLUMNS = "row_key BINARY, family STRING, qualifier STRING, value BINARY, version BIGINT"
 
@@ -46,10 +46,6 @@ def _check_name(name: str) -> None:
         raise ValueError(f"not a valid table name: {name!r}")
 
 
-def _sql_string(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class CellTable:
     """A handle on a cell table: its name, location and declared families."""
@@ -98,6 +94,32 @@ class CellTable:
         larger = spark.read.schema(cells.schema).parquet(*[f"{self.folded_path}/{part['folder']}" for part in parts])
         return larger.unionByName(cells.where(F.col("batch_id") > parts[-1]["upto"]))
 
+    def show_partitions(self, spark: SparkSession) -> None:
+        """Let the catalog read what counts: compacted cells, and the batches after them.
+
+        Cells compacted together are one partition, under the last of their batches. The
+        others' partitions only leave the catalog; their files stay. The catalog changes
+        partition by partition, so a query planned meanwhile may see some cells twice.
+        """
+        parts = self.folded(spark)
+        last = parts[-1]["upto"] if parts else -1
+        numbers = (int(name.partition("=")[2]) for name in children(spark, self.location, "batch_id="))
+        later = {number for number in numbers if number > last}
+        known = {int(row["partition"].partition("=")[2]) for row in spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        for part in parts:
+            clause = f"PARTITION (batch_id = {part['upto']})"
+            folder = sql_string(f"{self.folded_path}/{part['folder']}")
+            change = f"{clause} SET LOCATION" if part["upto"] in known else f"ADD {clause} LOCATION"
+            spark.sql(f"ALTER TABLE {self.name} {change} {folder}")
+        counted = later | {part["upto"] for part in parts}
+        for change, separator, numbers in (
+            ("ADD IF NOT EXISTS", " ", later - known), ("DROP IF EXISTS", ", ", known - counted)
+        ):
+            if numbers:
+                clauses = separator.join(f"PARTITION (batch_id = {number})" for number in sorted(numbers))
+                spark.sql(f"ALTER TABLE {self.name} {change} {clauses}")
+        spark.catalog.refreshTable(self.name)
+
     def is_empty(self, spark: SparkSession) -> bool:
         """True if no batch has left cells, not even one that failed before noting them."""
         return not has_children(spark, self.sequence_path) and not has_children(spark, self.location, "batch_id=")
@@ -116,7 +138,13 @@ class CellTable:
         note.coalesce(1).write.mode("overwrite").parquet(f"{self.sequence_path}/batch_id={batch_id}")
 
     def overwrite_batch(self, spark: SparkSession, cells: DataFrame, batch_id: int) -> None:
-        """Replace the partition of ``batch_id`` with ``cells``; other batches stay."""
+        """Replace the partition of ``batch_id`` with ``cells``; other batches stay.
+
+        A compacted batch is complete, so its replay is skipped.
+        """
+        parts = self.folded(spark)
+        if parts and batch_id <= parts[-1]["upto"]:
+            return
         view = f"_cells_batch_{self.name}"
         cells.select("row_key", "family", "qualifier", "value", "version").createOrReplaceTempView(view)
         spark.sql(
@@ -172,10 +200,10 @@ def _register(spark: SparkSession, name: str, location: str, families: dict[str,
     props = ",".join(f"{f}:{v}" for f, v in sorted(families.items()))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({CELL_COLUMNS}, batch_id BIGINT) USING parquet "
-        f"PARTITIONED BY (batch_id) LOCATION {_sql_string(location)} "
-        f"TBLPROPERTIES ('cell.families' = {_sql_string(props)})"
+        f"PARTITIONED BY (batch_id) LOCATION {sql_string(location)} "
+        f"TBLPROPERTIES ('cell.families' = {sql_string(props)})"
     )
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    CellTable(name, location, families).show_partitions(spark)
 
 
 def create_cell_table(spark: SparkSession, name: str, location: str, families: dict[str, int]) -> CellTable:

@@ -2,11 +2,12 @@
 
 An ingest leaves at least one file per micro-batch. Compaction copies the cells
 of many batches into a few large files and then notes which batches they hold;
-from that note on, ``CellTable.read`` takes those batches from there. Before it,
-an interrupted compaction has changed nothing.
+from that note on, ``CellTable.read`` takes those batches from there, and so does
+whoever reads the table by its name. Before it, an interrupted compaction has
+changed nothing.
 
-The batches' own partitions stay, so running readers are undisturbed and a
-replayed batch rewrites files that are no longer read.
+The batches' own files stay, so running readers are undisturbed. A replayed batch
+that has been compacted is skipped.
 """
 
 from __future__ import annotations
@@ -45,4 +46,5 @@ def compact_cells(spark: SparkSession, table: CellTable) -> int:
     cells.hint("rebalance").write.parquet(f"{table.folded_path}/{folder}")
     note = spark.createDataFrame([(after, new["upto"], n_cells, folder)], FOLDED_NOTE)
     note.coalesce(1).write.mode("append").parquet(f"{table.folded_path}/notes")
+    table.show_partitions(spark)
     return n_cells

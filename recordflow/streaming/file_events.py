@@ -9,8 +9,9 @@ one event whose type is ``CREATE``, ``UNLINK``, ``APPEND``, ``TRUNCATE`` or
 ``METADATA`` (see ``recordflow.operators.changes``); a rename is an
 ``UNLINK`` plus a ``CREATE``.
 
-The listings seen so far are kept as a state table partitioned by
-``snapshot_id`` and ``batch_id``, and the events as a log partitioned by
+Listings are kept as a state table partitioned by ``snapshot_id`` and
+``batch_id``. A note names the newest two, and only these are read again, so a
+batch takes as long after many listings as after a few. Events are a log partitioned by
 ``to_snapshot``, the later listing of the pair. A listing may arrive in
 several files and batches: each one compares all that has arrived of it and
 replaces its events, so the log is right once the listing is complete, and a
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators.changes import change_report
+from recordflow.streaming.parts import LatestNote
 
 LISTING_SCHEMA = "snapshot_id INT, taken_at TIMESTAMP, path STRING, length BIGINT, mtime BIGINT"
 LISTING_COLUMNS = ["snapshot_id", "taken_at", "path", "length", "mtime"]
@@ -51,13 +53,16 @@ class ListingEventWriter:
             .partitionBy("snapshot_id", "batch_id")
             .parquet(self.state_path)
         )
-        state = spark.read.schema(f"{LISTING_SCHEMA}, batch_id BIGINT").parquet(self.state_path)
-        arrived = state.where(F.col("batch_id") == batch_id).groupBy("snapshot_id").agg(F.min("taken_at").alias("t")).collect()
+        arrived = batch.groupBy("snapshot_id").agg(F.min("taken_at").alias("taken_at")).collect()
         if not arrived:
             return
-        first = min(r["t"] for r in arrived)
-        before = state.where(F.col("taken_at") < first).agg(F.max("taken_at").alias("t")).first()["t"]
-        events = change_report(state.where(F.col("taken_at") >= (before or first))).persist()
+        latest = LatestNote(f"{self.state_path}/_latest", "snapshot_id INT, taken_at TIMESTAMP")
+        taken = {row["snapshot_id"]: row["taken_at"] for row in [*arrived, *latest.before(spark, batch_id)]}
+        first = min(row["taken_at"] for row in arrived)
+        before = max((at for at in taken.values() if at < first), default=first)
+        folders = [f"{self.state_path}/snapshot_id={snapshot}" for snapshot, at in taken.items() if at >= before]
+        state = spark.read.schema(f"{LISTING_SCHEMA}, batch_id BIGINT").option("basePath", self.state_path).parquet(*folders)
+        events = change_report(state).persist()
         try:
             for snapshot in sorted(r["snapshot_id"] for r in arrived):
                 new = events.where(F.col("to_snapshot") == snapshot)
@@ -66,6 +71,8 @@ class ListingEventWriter:
                     log.info("listing %d: %d %s events", snapshot, r["count"], r["event_type"])
         finally:
             events.unpersist()
+        newest = sorted(taken.items(), key=lambda listing: listing[1])[-2:]
+        latest.write(spark, batch_id, newest)
 
 
 def listing_event_stream(

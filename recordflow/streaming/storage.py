@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a string literal for Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -22,12 +27,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_children(spark: SparkSession, path: str, prefix: str = "") -> bool:
-    """True when ``path`` is a folder holding an entry whose name starts with ``prefix``."""
+def children(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names in the folder ``path`` that start with ``prefix``; none if it doesn't exist."""
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
-        return False
-    return any(entry.getPath().getName().startswith(prefix) for entry in fs.listStatus(p))
+        return []
+    names = [entry.getPath().getName() for entry in fs.listStatus(p)]
+    return [name for name in names if name.startswith(prefix)]
+
+
+def has_children(spark: SparkSession, path: str, prefix: str = "") -> bool:
+    """True when ``path`` is a folder holding an entry whose name starts with ``prefix``."""
+    return bool(children(spark, path, prefix))
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -12,6 +12,7 @@ from recordflow.operators.facilities import has_csv_fields
 from recordflow.plans.cells import merge_into
 from recordflow.sources.topics import kafka_options
 from recordflow.streaming.cell_table import create_cell_table
+from recordflow.streaming.published import open_published, publish
 
 
 @pytest.mark.parametrize(
@@ -67,9 +68,28 @@ def test_merging_again_keeps_the_table_it_reads(spark, scratch):
     incoming = spark.sql(
         "SELECT 'r' row_key, 'f' family, 'q' qualifier, 2L version, 'new' cell_value, 0 src_partition, 0L src_offset"
     )
-    once = merge_into(stored, incoming, scratch)
-    again = merge_into(once.withColumnRenamed("cell_value", "value"), incoming, scratch)
+    once = merge_into(stored, incoming, "merged_cells", scratch)
+    again = merge_into(once.withColumnRenamed("cell_value", "value"), incoming, "merged_cells", scratch)
     assert [r.cell_value for r in once.collect()] == [r.cell_value for r in again.collect()] == ["new"]
+    assert spark.table("merged_cells").count() == 1
+
+
+def test_a_failed_version_leaves_the_published_one(spark, scratch):
+    first = publish(spark.range(3), "published_numbers", scratch)
+    with pytest.raises(Exception, match="made to fail"):
+        publish(spark.sql("SELECT CAST(raise_error('made to fail') AS BIGINT) AS id"), "published_numbers", scratch)
+    assert spark.table("published_numbers").count() == 3
+    publish(first.where("id > 0"), "published_numbers", scratch)
+    fresh = spark.newSession()
+    assert open_published(fresh, "published_numbers", scratch).count() == fresh.table("published_numbers").count() == 2
+    assert first.count() == 3  # planned before, so it keeps its files
+
+
+def test_publishing_leaves_other_tables_alone(spark, scratch):
+    spark.range(1).write.saveAsTable("own_numbers")
+    with pytest.raises(ValueError):
+        publish(spark.range(3), "own_numbers", scratch)
+    assert spark.table("own_numbers").count() == 1
 
 
 def test_further_broker_options_reach_the_subscription():

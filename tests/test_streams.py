@@ -168,6 +168,17 @@ def test_compaction_keeps_cells_and_the_ingest_going(spark, paths):
     assert compact_cells(spark, table) == 0
     assert _cells(spark, table) == before
     assert len(table.read(spark).inputFiles()) < files
+
+    def by_name(session):
+        return sorted((r["version"], bytes(r["value"])) for r in session.table("folded_cells").collect())
+
+    everything = by_name(spark)
+    assert [version for version, _ in everything] == list(range(1, 13))
+    assert len(spark.table("folded_cells").inputFiles()) < files
+    fresh = spark.newSession()
+    open_cell_table(fresh, "folded_cells", paths["table"])
+    assert by_name(fresh) == everything and len(fresh.table("folded_cells").inputFiles()) < files
+    assert os.path.isdir(os.path.join(paths["table"], "batch_id=0"))  # left for running readers
     options = IngestOptions("message", 4, "reject", paths["rejects"], 2, False)
     CellBatchWriter(table, options)(spark.read.schema(TOPIC_SCHEMA).parquet(f"{paths['src']}-w2"), before[-1][3])
     assert _cells(spark, table) == before
@@ -177,6 +188,7 @@ def test_compaction_keeps_cells_and_the_ingest_going(spark, paths):
     assert [cell[1] for cell in after] == list(range(1, 15))
     compact_cells(spark, table)
     assert _cells(spark, table) == after
+    assert len(by_name(spark)) == 14
 
 
 def test_hourly_readings_count_late_records_and_survive_replays(spark, paths):
@@ -204,6 +216,9 @@ def test_listing_event_stream_logs_changes_and_replays_safely(spark, scratch):
     for snapshot in (1, 2, 3):
         listings.where(F.col("snapshot_id") == snapshot).coalesce(1).write.mode("append").parquet(folder)
         await_bounded(listing_event_stream(spark, folder, events, state, ck, ONCE))
+        if snapshot == 2:  # a file that can't be read shows that the oldest listing isn't any more
+            with open(os.path.join(state, "snapshot_id=1", "batch_id=0", "broken.parquet"), "w") as file:
+                file.write("made up for the test")
 
     def rows(df):
         return sorted(tuple(r) for r in df.select(
@@ -211,8 +226,7 @@ def test_listing_event_stream_logs_changes_and_replays_safely(spark, scratch):
 
     want = rows(change_report(listings))
     assert rows(logged_events(spark, events)) == want
-    last = spark.read.parquet(state).agg(F.max("batch_id")).collect()[0][0]
-    ListingEventWriter(events, state)(listings.where(F.col("snapshot_id") == 3), last)
+    ListingEventWriter(events, state)(listings.where(F.col("snapshot_id") == 3), 2)
     assert rows(logged_events(spark, events)) == want
 
 
