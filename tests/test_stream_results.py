@@ -16,6 +16,7 @@ from recordflow.sources.replay import replay_options, replay_stream, start_offse
 from recordflow.sources.topics import TOPIC_SCHEMA
 from recordflow.streaming.parts import LatestNote, MergedParts, latest_values
 from recordflow.streaming.quantiles import SketchWriter, reading_quantiles
+from recordflow.streaming.retries import RetryFilter, retry_free_records
 from recordflow.streaming.runs import append_to_folder, await_bounded
 from recordflow.streaming.trips import TripWriter, vehicle_trips
 
@@ -156,3 +157,28 @@ def test_broker_gets_group_and_start_time():
     assert options["kafka.group.id"] == "rescue" and options["kafka.security.protocol"] == "SSL"
     with pytest.raises(ValueError):
         replay_options(dt.datetime(2026, 3, 5))
+
+
+def plain_first_sent(rows, limit):
+    kept = []
+    for part, offset, at, value in sorted(set(rows), key=lambda r: r[:2]):
+        if not any(p == part and v == value and abs(a - at) <= limit for p, _, a, v in kept):
+            kept.append((part, offset, at, value))
+    return sorted((part, offset) for part, offset, *_ in kept)
+
+
+@pytest.mark.parametrize("batches", [1, 4])
+def test_retries_are_dropped_whatever_the_batches(spark, scratch, batches):
+    pick = random.Random(8)
+    rows = [(i % 2, i // 2, pick.choice([i / 20, i / 20, i / 20 - 3000]) + pick.random() / 9, pick.choice(["a", "b", None]))
+            for i in range(600)]
+    rows += rows[100:110]
+    rows.sort(key=lambda r: r[1])
+    size = -(-len(rows) // batches)
+    path = os.path.join(scratch, "kept")
+    for batch in range(batches):
+        for _ in range(2):
+            RetryFilter(path)(records(spark, rows[batch * size:(batch + 1) * size]), batch)
+    got = sorted((r.partition, r.offset) for r in retry_free_records(spark, path).collect())
+    assert got == plain_first_sent(rows, 1 / 6)
+    assert 0 < len(got) < len(set(rows))
