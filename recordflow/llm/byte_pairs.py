@@ -25,13 +25,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.texts import row_groups, text_buffer
+from recordflow.llm.texts import WordCache, row_groups, text_buffer
 
 #: How byte-level tokenizers split a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-#: Words kept per worker, and the longest of them in characters.
-CACHED_WORDS, CACHED_LENGTH = 300_000, 32
+#: Words kept per worker.
+CACHED_WORDS = 300_000
 
 #: Stands for a pair that never merges.
 APART = (1 << 31) - 1
@@ -61,22 +61,6 @@ def _undecided() -> re.Pattern[str]:
     return re.compile(f"[{re.escape(found)}\U00010000-{chr(sys.maxunicode)}]")
 
 
-class _Cache(dict):
-    """Ids of short words, worked out when first asked for. It starts anew when full."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.encode(word.encode())
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 class BytePairEncoder:
     """A byte-level merge vocabulary, with exact encoding and decoding.
 
@@ -114,7 +98,7 @@ class BytePairEncoder:
         self.marks = re.compile("|".join(map(re.escape, by_length))) if by_length else None
         self.splitter = Tokenizer.from_str(source).pre_tokenizer
         self.stand_in = lru_cache(1 << 16)(self._stand_in)
-        self.words = _Cache(self.merge)
+        self.words = WordCache(lambda word: self.merge(word.encode()), CACHED_WORDS)
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word."""

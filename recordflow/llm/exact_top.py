@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.texts import saved
-from recordflow.llm.vectors import all_finite, first_copies, in_blocks, matrix, ranked, top
+from recordflow.llm.vectors import all_finite, by_length, first_copies, in_blocks, matrix, ranked, top
 
 #: Vectors that serve as pivots, and annuli per largest distance.
 PIVOTS, RINGS = 64, 64
@@ -116,20 +116,22 @@ def exact_top(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFra
     Both tables need ``vec_id`` (long) and ``vector`` (array of whole numbers);
     other columns are ignored. A query doesn't find the vector with its own id.
     Returns ``query_id, rank, vec_id, score`` (long), ties to the smaller
-    ``vec_id``. Null and empty vectors, those with null or non-finite
-    components, those shorter than the longest and rows without an id take no
-    part; zero vectors do.
+    ``vec_id``. Null and empty vectors, those with null or non-finite components
+    and rows without an id take no part; zero vectors do. A query only meets
+    vectors of its own length.
     """
     def usable(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("vec_id").isNotNull() & all_finite(F.col("vector"))).select(
             F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
         )
 
-    vectors, queries = usable(vectors), usable(queries)
+    return by_length(usable(vectors), usable(queries), lambda given, asked, size: _top(given, asked, size, count))
+
+
+def _top(vectors: DataFrame, queries: DataFrame, size: int, count: int) -> DataFrame:
+    """The search among usable vectors of ``size`` components."""
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    size, longest = vectors.union(queries).agg(F.max(F.size("vector")), F.max(square)).first()
-    size, longest = size or 0, longest or 0.0
-    vectors, queries = (rows.where(F.size("vector") == size) for rows in (vectors, queries))
+    longest = vectors.union(queries).agg(F.max(square)).first()[0] or 0.0
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
     pivots = np.array([row.vector for row in chosen], np.float64).reshape(len(chosen), size)
     pivots = _lifted(pivots, longest) if len(chosen) else np.zeros((1, size + 1))

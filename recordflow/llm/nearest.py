@@ -2,9 +2,10 @@
 
 Each hash turns a unit vector by a pseudo-random rotation, three rounds of
 random signs and a fast Hadamard transform, and names the nearest signed
-axis: the largest component and its sign. Near vectors often share that axis.
-Several independent tables, and in each the axes that come next for a query,
-collect the candidates, which are then scored exactly.
+axis: the largest component and its sign. A second rotation, of which only the first
+components count, splits the vectors of one axis further. Near vectors often share
+both axes. Several independent tables, and in each the pairs of axes that come next
+for a query, collect the candidates, which are then scored exactly.
 """
 
 from __future__ import annotations
@@ -17,7 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.texts import saved
-from recordflow.llm.vectors import all_finite, content, first_copies, in_blocks, matrix, ranked, top
+from recordflow.llm.vectors import all_finite, by_length, content, first_copies, in_blocks, matrix, ranked, top
+
+#: Components from which the second axis of a hash is taken.
+SECOND_AXES = 2
 
 #: Rows of a block of candidates and of queries.
 CANDIDATES, QUERIES = 4096, 1024
@@ -41,10 +45,22 @@ def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
 
 
 def axes(vectors: np.ndarray, table: int, count: int) -> np.ndarray:
-    """The ``count`` nearest signed axes of each vector, nearest first."""
-    turned = rotated(vectors, table)
-    both = np.concatenate([turned, -turned], 1)
-    return np.argsort(-both, 1, kind="stable")[:, :count]
+    """The ``count`` nearest pairs of signed axes of each vector as numbers, nearest first.
+
+    The first axis is one of all after a rotation, the second one of the first
+    ``SECOND_AXES`` after another.
+    """
+    away, least = [], []
+    for turn, kept in ((2 * table, None), (2 * table + 1, SECOND_AXES)):
+        turned = rotated(vectors, turn)[:, :kept]
+        both = np.concatenate([turned, -turned], 1)
+        nearest = np.argsort(-both, 1, kind="stable")[:, :count]
+        gap = both.max(1, keepdims=True) - np.take_along_axis(both, nearest, 1)
+        away.append(gap * gap)
+        least.append(nearest)
+    total = (away[0][:, :, None] + away[1][:, None, :]).reshape(len(vectors), -1)
+    named = (least[0][:, :, None] * 2 * SECOND_AXES + least[1][:, None, :]).reshape(len(vectors), -1)
+    return np.take_along_axis(named, np.argsort(total, 1, kind="stable")[:, :count], 1)
 
 
 def _hashed(tables: int, probes: int):
@@ -57,7 +73,7 @@ def _hashed(tables: int, probes: int):
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
             for table in range(tables):
                 found = axes(vectors, table, probes)
-                rows = pa.array(np.repeat(np.arange(len(batch)), probes))
+                rows = pa.array(np.repeat(np.arange(len(batch)), found.shape[1]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.full(found.size, table, np.int32)), pa.array(found.ravel().astype(np.int32)),
@@ -95,7 +111,7 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, count: int = 20, tables: int = 16, probes: int = 12
+    vectors: DataFrame, queries: DataFrame, count: int = 20, tables: int = 10, probes: int = 32
 ) -> DataFrame:
     """Each query's ``count`` nearest vectors found, by largest inner product.
 
@@ -106,19 +122,20 @@ def nearest_neighbours(
     proportion. Vectors are hashed by direction, so the result is best where
     their lengths are alike.
 
-    Null, empty and zero vectors, those with null or non-finite components, and
-    those shorter than the longest take no part. Copies of one vector are all
-    found, in order of id. Rows without an id are ignored.
+    Null, empty and zero vectors and those with null or non-finite components take
+    no part. A query only meets vectors of its own length. Copies of one vector
+    are all found, in order of id. Rows without an id are ignored.
     """
-    kind = f"vec_id long, vector {vectors.schema['vector'].dataType.simpleString()}"
-
     def usable(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col("vec_id").cast("long"), F.col("vector")).where("vec_id is not null")
         return rows.where(all_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0))
 
-    vectors, queries = usable(vectors), usable(queries)
-    longest = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
-    vectors, queries = (rows.where(F.size("vector") == longest) for rows in (vectors, queries))
+    return by_length(usable(vectors), usable(queries), lambda given, asked, _: _nearest(given, asked, count, tables, probes))
+
+
+def _nearest(vectors: DataFrame, queries: DataFrame, count: int, tables: int, probes: int) -> DataFrame:
+    """The search among usable vectors of one length."""
+    kind = f"vec_id long, vector {vectors.schema['vector'].dataType.simpleString()}"
     # One more than asked for, as a query's own row may be among them.
     kept = saved(first_copies(vectors, count + 1), "vectors")
     asked = saved(queries.withColumn("content", content(F.col("vector"))), "queries")

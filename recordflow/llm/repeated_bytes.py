@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.texts import (
-    PIECE_BYTES, covered, document_key, mix, row_groups, saved, sliding_min, starts_within, text_buffer, window_ids,
+    PIECE_BYTES, covered, document_row, mix, row_groups, saved, sliding_min, starts_within, text_buffer, window_ids,
 )
 
 #: Length of the string by which a window is first compared.
@@ -186,15 +186,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     positions); columns of these names are replaced.
 
     A null or empty text, or one shorter than ``length``, loses nothing; a null
-    ``kept`` never occurs. Rows that repeat a ``doc_id`` must repeat its text;
-    as copies of each other they lose all their long strings.
+    ``kept`` never occurs. Each row counts as a document, also under a repeated
+    ``doc_id``: equal texts lose all their long strings.
     """
     from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
     if length < ANCHOR + 1:
         raise ValueError(f"length must be over {ANCHOR}")
     docs = docs.drop("kept", "removed")
-    docs = docs.withColumn("_document", document_key(docs))
+    docs = docs.withColumn("_document", document_row(docs))
     kind = docs.schema["_document"].dataType
     name, arrow = kind.simpleString(), to_arrow_type(kind)
     runs = docs.select("_document", "text").mapInArrow(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.texts import (
-    SILVER, Words, covered, document_key, row_groups, saved, starts_within, text_buffer, window_ids,
+    SILVER, Words, covered, document_row, row_groups, saved, starts_within, text_buffer, window_ids,
 )
 
 #: A perfect difference set: every non-zero remainder by 31 is the difference of one pair.
@@ -142,15 +142,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, joined: bool = F
     ``n_removed``; columns of these names are replaced.
 
     A null text stays null with no words; texts of fewer than ``window`` words
-    lose nothing. Documents without a ``doc_id`` count as the last ones. Rows that repeat a ``doc_id``
-    must repeat its text and count as one document.
+    lose nothing. Documents without a ``doc_id`` count as the last ones. Rows under one
+    ``doc_id`` are neither earlier nor later than each other, whatever their texts.
     """
     from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
     docs = docs.drop("n_words", "n_removed")
-    docs = docs.withColumn("_document", document_key(docs))
+    docs = docs.withColumn("_document", document_row(docs))
     kind = docs.schema["_document"].dataType
     name, arrow = kind.simpleString(), to_arrow_type(kind)
     same = Window.partitionBy("anchor")
@@ -158,7 +158,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, joined: bool = F
         _anchors(window, arrow), f"_document {name}, anchor long, place int"
     )
     shared = saved(
-        anchors.withColumn("least", F.min("_document").over(same)).withColumn("most", F.max("_document").over(same))
+        anchors.withColumn("least", F.min("_document.key").over(same)).withColumn("most", F.max("_document.key").over(same))
         .where("least < most")
         .groupBy("_document").agg(F.collect_list("place").alias("anchor_places")),
         "shared-anchors",
@@ -167,8 +167,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, joined: bool = F
         _windows(window, arrow), f"_document {name}, window_id long, check int, place int"
     )
     repeated = (
-        windows.withColumn("least", F.min("_document").over(Window.partitionBy("window_id", "check")))
-        .where("least < _document")
+        windows.withColumn("least", F.min("_document.key").over(Window.partitionBy("window_id", "check")))
+        .where("least < _document.key")
         .groupBy("_document").agg(F.collect_list("place").alias("repeated_windows"))
     )
     out = docs.drop("_document").withColumns({"n_words": F.lit(None).cast("long"), "n_removed": F.lit(None).cast("long")}).schema

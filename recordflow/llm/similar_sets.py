@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 from recordflow.llm.graphs import components
 from recordflow.llm.texts import GOLDEN, Words, mix, row_groups, saved, starts_within, text_buffer, window_ids
 
+#: Bytes of text whose shingles are made at a time; they take up to 40 times as much memory.
+SET_BYTES = 1 << 18
+
 #: Counters of the sketch that ranks shingles by how common they are.
 COUNTERS = 1 << 16
 
@@ -48,7 +51,7 @@ ORDERS = 16
 FILTER_BITS = 1 << 23
 
 #: Sets that a task remembers so as to send equal ones once.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +85,7 @@ def _counted(length: int):
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
-            for low, high in row_groups(offsets):
+            for low, high in row_groups(offsets, SET_BYTES):
                 ids, _ = shingle_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], length)
                 total += np.bincount((ids >> np.uint64(48)).astype(np.int64), minlength=COUNTERS)
         at = np.flatnonzero(total)
@@ -145,7 +148,7 @@ def _leading(length: int, percent: int, levels: np.ndarray):
         seen: set[int] = set()
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
-            for low, high in row_groups(offsets):
+            for low, high in row_groups(offsets, SET_BYTES):
                 ids, first = shingle_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], length)
                 codes = _coded(ids, first, levels)
                 nodes, sizes = _nodes(codes, first), np.diff(first)
@@ -170,7 +173,7 @@ def _profiles(length: int, levels: np.ndarray, id_type: pa.DataType):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
-            for low, high in row_groups(offsets):
+            for low, high in row_groups(offsets, SET_BYTES):
                 ids, first = shingle_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], length)
                 codes, sizes = _coded(ids, first, levels), np.diff(first)
                 yield pa.RecordBatch.from_arrays(
@@ -194,7 +197,7 @@ def _sets(length: int, levels: np.ndarray, wanted: np.ndarray):
         seen: set[int] = set()
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
-            for low, high in row_groups(offsets):
+            for low, high in row_groups(offsets, SET_BYTES):
                 ids, first = shingle_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], length)
                 codes = _coded(ids, first, levels)
                 nodes = _nodes(codes, first)

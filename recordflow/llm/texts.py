@@ -8,7 +8,7 @@ character in Python.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,34 @@ def document_key(docs: DataFrame) -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), late)
 
 
+def document_row(docs: DataFrame) -> Column:
+    """What names a row's text: its ``key``, which gives the order, and a hash of its ``content``.
+
+    Different texts under one id stay apart; equal ones count as one.
+    """
+    return F.struct(document_key(docs).alias("key"), F.hash("text").alias("content"))
+
+
+class WordCache(dict):
+    """Results of ``work`` for short words, found when first asked for.
+
+    Longer ones are worked out each time, so that the number of words bounds the
+    memory. A full cache starts anew.
+    """
+
+    def __init__(self, work: Callable[[str], object], most: int, longest: int = 32):
+        super().__init__()
+        self.work, self.most, self.longest = work, most, longest
+
+    def __missing__(self, word: str):
+        result = self.work(word)
+        if len(word) <= self.longest:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = result
+        return result
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column, end to end, and each text's offset.
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.texts import row_groups, text_buffer
+from recordflow.llm.texts import WordCache, row_groups, text_buffer
 
 #: The character that stands for a space in pieces.
 SPACE = "▁"
@@ -36,7 +37,10 @@ SPACE = "▁"
 PUNCTUATION = ".,;:!?%&*#$"
 
 #: Words and pairs kept per worker.
-CACHED = 400_000
+CACHED = 250_000
+
+#: Longer words are first cut where no piece can hold both neighbours.
+LONG_WORD = 4096
 
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
@@ -80,8 +84,8 @@ class PieceEncoder:
                 self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
         self.compatible = lru_cache(CACHED)(self._compatible)
-        self.word = lru_cache(CACHED)(self._word)
-        self.part = lru_cache(CACHED)(self._part)
+        self.word = WordCache(self._word, CACHED)
+        self.part = WordCache(self._part, CACHED)
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging: best score first, then leftmost."""
@@ -108,7 +112,10 @@ class PieceEncoder:
         """
         bare = text.rstrip(PUNCTUATION)
         if bare and len(bare) < len(text) and text[len(bare) - 1:len(bare) + 1] not in self.pairs:
-            return self.part(bare) + self.part(text[len(bare):])
+            return self.part[bare] + self.part[text[len(bare):]]
+        if len(text) > LONG_WORD:
+            cuts = [i for i in range(1, len(text)) if text[i - 1:i + 1] not in self.pairs]
+            return tuple(chain.from_iterable(self._part(text[a:b]) for a, b in zip([0, *cuts], [*cuts, len(text)])))
         return self._part(text)
 
     def _part(self, text: str) -> tuple[int, ...]:
@@ -154,18 +161,18 @@ class PieceEncoder:
                 out.append(self.bytes[10])
             first, *parts = line.split(" ")
             if first:
-                add(word(first))
+                add(word[first])
             spaces = ""
             for part in parts:
                 if not part:
                     spaces += SPACE
                 elif spaces:
-                    add(word(spaces + SPACE + part))
+                    add(word[spaces + SPACE + part])
                     spaces = ""
                 else:
-                    add(word(SPACE + part))
+                    add(word[SPACE + part])
             if spaces:
-                add(word(spaces))
+                add(word[spaces])
         return out
 
     def decode(self, ids: list[int]) -> str:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +20,21 @@ def all_finite(vector: Column) -> Column:
     return vector.isNotNull() & (F.size(vector) > 0) & ~bad
 
 
+def by_length(
+    vectors: DataFrame, queries: DataFrame, search: Callable[[DataFrame, DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Let each query meet the vectors of its own length: one ``search`` per length.
+
+    ``search`` gets both tables and the length; without queries, it runs once on none.
+    """
+    size = F.size("vector")
+    lengths = [row["size"] for row in queries.select(size.alias("size")).distinct().orderBy("size").collect()]
+    return reduce(
+        DataFrame.union,
+        [search(vectors.where(size == n), queries.where(size == n), n) for n in lengths or [0]],
+    )
+
+
 def content(vector: Column) -> Column:
     """A 128-bit fingerprint of a vector's components."""
     return F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b"))

@@ -77,6 +77,21 @@ def test_repeated_passages_stay_only_where_they_come_first(docs, rows):
         assert (got[doc_id].n_words, got[doc_id].n_removed) == (len(own), sum(gone))
 
 
+def test_two_texts_under_one_id_are_judged_apart(spark):
+    pick = random.Random(6)
+    words = [f"w{i}" for i in range(5000)]
+    passage, long, short = (" ".join(pick.sample(words, n)) for n in (80, 260, 5))
+    texts = [(1, passage), (7, f"{long} {passage}"), (7, short), (7, passage + " more"), (None, passage), (8, long)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    got = {(r.doc_id, r.n_words): r.text for r in remove_repeated_passages(docs, 50, joined=True).collect()}
+    assert got == {
+        (1, 80): passage, (7, 340): long, (7, 5): short, (7, 81): "more", (None, 80): "", (8, 260): "",
+    }
+    kept = {(r.doc_id, r.text): bytes(r.kept).decode() for r in remove_repeated_bytes(docs, 400).collect()}
+    assert kept[(7, short)] == short and kept[(1, passage)] == "" and kept[(7, passage + " more")] == " more"
+    assert kept[(8, long)] == "" and len(kept) == 6
+
+
 def test_uncut_documents_keep_their_white_space(docs, rows):
     texts = {i: t for i, t, *_ in rows}
     for row in remove_repeated_passages(docs, 50).where("n_removed = 0").collect():
@@ -112,6 +127,7 @@ def test_pieces_equal_the_librarys(spark, docs, rows):
         encoder = PieceEncoder(file.read())
     pick = random.Random(3)
     odd = ["▁x", "a▁▁b ", "\x00", "<0x0A></s>", "한국어 😀😀 Ａ", " " * 40, "a" * 300, "\n\n \n"]
+    odd += ["".join(pick.choice("abcdethe한é") for _ in range(9000)), "ab" * 5000]
     odd += ["".join(pick.choice("ab cdethe ing\n.▁é") for _ in range(60)) for _ in range(500)]
     for text in odd:
         ids = known.encode(text)

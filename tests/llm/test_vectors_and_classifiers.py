@@ -62,6 +62,19 @@ def test_queries_with_few_near_vectors_still_get_all_there_are(spark):
     assert {q: [i for i, _ in rows] for q, rows in got.items()} == {0: [2, 1], 1: [2, 0], 2: [0, 1]}
 
 
+@pytest.mark.parametrize("search", [exact_top, nearest_neighbours])
+def test_a_longer_vector_changes_no_other_result(spark, search):
+    pick = np.random.default_rng(9)
+    vectors = {i: pick.integers(-50, 50, 8).tolist() for i in range(60)}
+    longer = {100: [1] * 9, 101: [2] * 9, 102: [-1] * 9}
+    kind = "vec_id long, vector array<long>"
+    alone, both = (spark.createDataFrame([*rows.items()], kind) for rows in (vectors, vectors | longer))
+    want = found(search(alone, alone.where("vec_id % 10 = 0"), 3).collect())
+    got = found(search(both, both.where("vec_id % 10 = 0"), 3).collect())
+    assert [i for i, _ in got.pop(100)] == [101, 102]
+    assert got == want and len(want) == 6
+
+
 def test_components_follow_long_chains(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 101), (101, 101), (102, 100)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
