@@ -25,7 +25,10 @@ from recordflow.session import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that a lexicon learned from the labels doesn't call toxic."""
+    """Documents that a lexicon learned from the labels doesn't call toxic.
+
+    Null and empty texts hold no insults and stay.
+    """
     lexicon = learn_lexicon(training_rows(docs, read_table(spark, tables_dir, "labels"), "toxic", TRAINING_ROWS))
     return score_toxicity(docs, lexicon).where("toxicity < 0.5").drop("toxicity")
 
@@ -50,10 +53,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the 50-word passages that earlier ones hold; emptied ones go."""
+    """Documents without the 50-word passages that earlier ones hold; emptied ones go.
+
+    Texts that were null or empty before stay. ``n_chars`` follows the text, where there is one.
+    """
     cut = remove_repeated_passages(docs, 50)
     emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
-    return cut.where(~emptied).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = cut.where(~emptied)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -62,7 +71,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document, with an end id."""
+    """Token ids of each document, with an end id. A null text has only that."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_texts(docs, model).select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
