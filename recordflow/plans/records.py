@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.codec import decode_utf8, int_bytes
 from recordflow.operators import profiles
 from recordflow.operators.cells import undeclared_family_cells as undeclared
-from recordflow.operators.context import with_last_speed
+from recordflow.operators.context import minute_states, with_last_speed
 from recordflow.operators.delivery import late_records, lateness_profile, retry_report
 from recordflow.operators.outcomes import REASON, divert
 from recordflow.operators.places import coordinate, nearest_places
@@ -175,6 +175,14 @@ def alert_speed_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_last_speed(cells.where(F.col("topic") == ALERTS_TOPIC), speeds)
 
 
+def vehicle_state_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's last known speed, engine speed, fuel and position, minute by minute."""
+    telemetry = decoded_records(spark, tables_dir).where(F.col("topic") == TELEMETRY_TOPIC)
+    cells = payload_cells_op(telemetry, on_error="reject", keep=("ts",))
+    cells = cells.where(F.col(REASON).isNull() & (F.col("family") == "driverInfo"))
+    return minute_states(cells, ["speed", "rpm", "fuel_pct", "lat", "lon"])
+
+
 def last_positions(cells: DataFrame) -> DataFrame:
     """Each vehicle's last reported ``lat`` and ``lon``, each from its newest usable cell.
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from recordflow.operators.context import READING
 from recordflow.operators.outcomes import REASON
 from recordflow.operators.records import decode_records, payload_cells
 from recordflow.sources.topics import topic_stream
 from recordflow.streaming.parts import MergedParts
-from recordflow.streaming.readings import READING
 
 KEYS = ["qualifier", "day"]
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from recordflow.operators.context import READING
 from recordflow.operators.outcomes import REASON
 from recordflow.operators.records import decode_records, payload_cells
 from recordflow.sources.topics import topic_stream
@@ -19,9 +20,6 @@ from recordflow.streaming.parts import MergedParts
 
 KEYS = ["row_key", "qualifier", "hour"]
 
-#: A plain decimal. Sums of such values are exact, so their order doesn't matter.
-READING = r"\A-?[0-9]{1,9}(\.[0-9]{1,9})?\z"
-
 
 def hourly_parts(cells: DataFrame) -> DataFrame:
     """Count, extremes and sum of the readings in payload ``cells`` per key, qualifier and UTC hour of ``ts``.
