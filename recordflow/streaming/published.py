@@ -22,6 +22,19 @@ def _note(root: str) -> LatestNote:
     return LatestNote(f"{root.rstrip('/')}/versions", "folder STRING")
 
 
+def _owner(spark: SparkSession, name: str) -> str | None:
+    """The folder that holds the versions of the table ``name``, or None without such a table.
+
+    A table that wasn't published is an error.
+    """
+    if not spark.catalog.tableExists(name):
+        return None
+    properties = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    if PROPERTY not in properties:
+        raise ValueError(f"{name} is the name of another table")
+    return properties[PROPERTY]
+
+
 def open_published(spark: SparkSession, name: str, root: str) -> DataFrame:
     """The newest version below ``root``, registered as the table ``name`` in this session's catalog.
 
@@ -31,14 +44,12 @@ def open_published(spark: SparkSession, name: str, root: str) -> DataFrame:
     if not found:
         raise FileNotFoundError(f"nothing has been published to {root}")
     folder = f"{root.rstrip('/')}/{found[0]['folder']}"
-    if spark.catalog.tableExists(name):
-        owner = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(PROPERTY)
-        if owner is None:
-            raise ValueError(f"{name} is the name of another table")
-        if owner == root:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(folder)}")
-            spark.catalog.refreshTable(name)
-            return spark.table(name)
+    owner = _owner(spark, name)
+    if owner == root:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(folder)}")
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
+    if owner is not None:
         spark.sql(f"DROP TABLE {name}")  # its files stay, as the table is external
     spark.sql(
         f"CREATE TABLE {name} USING parquet LOCATION {sql_string(folder)} "
@@ -53,6 +64,7 @@ def publish(rows: DataFrame, name: str, root: str) -> DataFrame:
     ``rows`` may read the version before. Columns should stay the same from version to version.
     """
     spark, note = rows.sparkSession, _note(root)
+    _owner(spark, name)  # fails before anything is written if the name is taken
     before = note.before(spark)
     folder = f"version-{uuid.uuid4().hex}"
     rows.write.parquet(f"{root.rstrip('/')}/{folder}")
