@@ -37,7 +37,7 @@ SPACE = "▁"
 PUNCTUATION = ".,;:!?%&*#$"
 
 #: Words and pairs kept per worker.
-CACHED = 250_000
+CACHED = 400_000
 
 #: Longer words are first cut where no piece can hold both neighbours.
 LONG_WORD = 4096
