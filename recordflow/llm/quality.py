@@ -1,8 +1,8 @@
 """Classify text quality with naive Bayes support vectors.
 
-Features are n-grams of word forms: what a text looks like rather than what it
-says. A form keeps a word's punctuation and writes its letters and digits as
-classes. Each n-gram counts once per text, scaled by the log ratio of how often
+Features are n-grams of words, for what a text says, and of word forms, for what
+it looks like. A form keeps a word's punctuation and writes its letters and digits
+as classes. Each n-gram counts once per text, scaled by the log ratio of how often
 the two classes hold it, and a linear model with hinge loss is fitted to these
 by dual coordinate descent.
 """
@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 #: Words whose forms a worker keeps.
 CACHED = 400_000
 
+#: Different hashes by which rare n-grams are told from others.
+HASHES = 1 << 24
+
 #: A word of only letters, with at most one closing mark, is plain.
 PLAIN = re.compile(r"[^\W\d_]+[.,]?")
 LETTERS, DIGITS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
@@ -30,38 +34,48 @@ LETTERS, DIGITS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
 
 @lru_cache(CACHED)
 def form(word: str) -> str:
-    """Plain words by case, length class and closing mark; others with letters and digits as classes."""
+    """Plain words by case, length class and closing mark; others with letters and digits as classes.
+
+    A space comes first, which tells forms from words.
+    """
     if PLAIN.fullmatch(word):
         size = len(word)
         closing = word[-1] if word[-1] in ".," else ""
-        return ("A" if word[0].isupper() else "a") + ("1" if size < 4 else "2" if size < 9 else "3") + closing
-    return DIGITS.sub("0", LETTERS.sub("a", word))[:12]
+        return (" A" if word[0].isupper() else " a") + ("1" if size < 4 else "2" if size < 9 else "3") + closing
+    return " " + DIGITS.sub("0", LETTERS.sub("a", word))[:12]
 
 
-def features(text: str) -> set[str]:
-    """All one-, two- and three-form n-grams of a text, and whether few of its words differ."""
+def features(text: str) -> set[str | tuple[str, ...]]:
+    """All n-grams of up to two words and up to three forms of a text, and whether few of its words differ."""
     words = text.split()
     forms = [form(word) for word in words]
     found = set(forms)
-    found.update(map(" ".join, zip(forms, forms[1:])))
-    found.update(map(" ".join, zip(forms, forms[1:], forms[2:])))
+    found.update(zip(forms, forms[1:]))
+    found.update(zip(forms, forms[1:], forms[2:]))
+    plain = text.lower().split()
+    found.update(plain)
+    found.update(zip(plain, plain[1:]))
     found.add(f"different {round(4 * len(set(words)) / len(words)) if words else 'none'}")
     found.add(f"length {min(len(words), 4000).bit_length()}")
     return found
 
 
+def hashes(found: Collection[str | tuple[str, ...]]) -> np.ndarray:
+    """A number below ``HASHES`` for each n-gram, the same within one process."""
+    return np.fromiter(map(hash, found), np.int64, len(found)) % HASHES
+
+
 @dataclass
 class QualityModel:
     """Weights of n-grams, and how a margin becomes a score."""
 
-    weights: dict[str, float]
+    weights: dict[str | tuple[str, ...], float]
     bias: float = 0.0
     slope: float = 1.0
     shift: float = 0.0
 
-    def margin(self, found: set[str]) -> float:
-        weights = self.weights
-        hits = [weights[f] for f in found if f in weights]
+    def margin(self, found: set[str | tuple[str, ...]]) -> float:
+        hits = [weight for weight in map(self.weights.get, found) if weight is not None]
         return self.bias + sum(hits) / max(len(hits), 1) ** 0.5
 
     def score(self, margin: float) -> float:
@@ -98,9 +112,16 @@ def fit_quality(texts: list[tuple[str, int]], least: int = 3, most_features: int
     labels = np.array([label for _, label in texts], np.int64)
     if len(set(labels.tolist())) < 2:
         return QualityModel({}, shift=30.0 if labels.any() else -30.0)
+    # N-grams are made anew on each pass rather than held for all texts. The first only counts
+    # hashes, so that the many n-grams of one text or two take no memory in the second.
+    crowd = np.zeros(HASHES, np.uint16)
+    for text, _ in texts:
+        found = hashes(features(text))
+        crowd[found] += crowd[found] < least
     counts: Counter = Counter()
-    for text, _ in texts:  # n-grams are made twice rather than held for all texts
-        counts.update(features(text))
+    for text, _ in texts:
+        found = list(features(text))
+        counts.update(compress(found, crowd[hashes(found)] >= least))
     names = [f for f, n in counts.most_common(most_features) if n >= least]
     del counts
     ids = {f: i for i, f in enumerate(names)}
@@ -115,7 +136,7 @@ def fit_quality(texts: list[tuple[str, int]], least: int = 3, most_features: int
     cost = len(labels) / (2.0 * np.bincount(labels)[labels])
     weights = descend(rows, values, np.where(labels == 1, 1.0, -1.0), len(ids) + 1, cost, rounds)
     scaled = weights[:-1] * ratios[:-1]
-    model = QualityModel({f: w for f, w in zip(names, scaled.tolist()) if w}, float(weights[-1]))
+    model = QualityModel(dict(zip(names, scaled.tolist())), float(weights[-1]))
     margins = np.array([weights[row] @ value for row, value in zip(rows, values)])
     # A logistic curve through the margins, by gradient steps on the log loss.
     slope, shift = 1.0, 0.0

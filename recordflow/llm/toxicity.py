@@ -1,9 +1,10 @@
 """Score texts for toxicity with a weighted lexicon.
 
-Entries are word beginnings. Texts are folded first: lower case, look-alike
-letters of other alphabets and digits that stand for letters become Latin
-letters, so that spellings meant to slip through still match. White space and
-punctuation of any alphabet separate words. One pass of an
+Entries are word beginnings or whole short words. Texts are folded first, so that
+spellings meant to slip through still match: full-width, mathematical and accented
+letters, look-alikes of other alphabets and digits that stand for letters become
+plain Latin letters, and invisible characters go. White space and punctuation of
+any alphabet separate words. One pass of an
 Aho-Corasick automaton adds up the weights of all entries and takes back those
 inside exception phrases. The sum is divided by a slowly growing function of
 the text's length.
@@ -34,11 +35,25 @@ LOOKALIKES = {
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
 
+#: Accents that stand alone, and selectors of a character's looks.
+OVERLAID = re.compile("[\u0300-\u036f\ufe00-\ufe0f]")
+
+
 class Folding(dict):
-    """A translation table that turns all but letters, their marks and digits into spaces."""
+    """A translation table that keeps letters, their marks and digits, without accents on Latin letters.
+
+    Characters that can't be seen are deleted, as they don't separate words; all others become spaces.
+    """
 
-    def __missing__(self, code: int) -> int:
-        self[code] = code if unicodedata.category(chr(code))[0] in "LMN" else ord(" ")
+    def __missing__(self, code: int) -> int | None:
+        char = chr(code)
+        kind, base = unicodedata.category(char), unicodedata.normalize("NFD", char)[0]
+        if kind == "Cf" or OVERLAID.match(char):
+            self[code] = None
+        elif kind[0] not in "LMN":
+            self[code] = ord(" ")
+        else:
+            self[code] = ord(base) if base.isascii() else code
         return self[code]
 
 
@@ -46,13 +61,13 @@ class Folding(dict):
 FOLDED = Folding(str.maketrans(LOOKALIKES | SUBSTITUTES | {"*": "*"}))
 OUTER_ASTERISKS = re.compile(r"(?<!\w)\*+|\*+(?!\w)")
 
-#: Shortest and longest word beginning that is learned.
+#: Shortest and longest word beginning that is learned, with the space after a word that ends there.
 SHORTEST, LONGEST = 4, 9
 
 
 def folded(text: str) -> str:
     """The text's words as the lexicon sees them, with one space before and after each."""
-    text = text.lower().translate(FOLDED)
+    text = unicodedata.normalize("NFKC", text).lower().translate(FOLDED)
     if "*" in text:
         text = OUTER_ASTERISKS.sub(" ", text)
     return f" {' '.join(text.split())} "
@@ -111,7 +126,9 @@ def learn_lexicon(rows: list[tuple[str, int]], least: int = 3, purity: float = 0
         return (set(folded(text).split()) for text, own in rows if own == label)
 
     def beginnings(own: set[str]) -> set[str]:
-        return {word[:n] for word in own for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
+        """Beginnings of words; words one letter too short for that count as a whole."""
+        whole = {f"{word} " for word in own if len(word) == SHORTEST - 1}
+        return whole | {word[:n] for word in own for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
 
     counts: Counter = Counter()
     for own in words(1):
@@ -152,7 +169,7 @@ def learn_lexicon(rows: list[tuple[str, int]], least: int = 3, purity: float = 0
     starts = tuple(weights)
     for label in (0, 1):
         for own in words(label):
-            seen[label].update(word for word in own if starts and word.startswith(starts))
+            seen[label].update(word for word in own if starts and f"{word} ".startswith(starts))
     lexicon = Lexicon(weights, sorted(w for w, n in seen[0].items() if n >= least and not seen[1][w]))
     automaton = lexicon.automaton()
     scored = sorted(((lexicon.density(text, automaton), label) for text, label in rows), reverse=True)

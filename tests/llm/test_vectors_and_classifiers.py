@@ -10,7 +10,7 @@ import pytest
 from recordflow.llm.exact_top import exact_top
 from recordflow.llm.graphs import components
 from recordflow.llm.nearest import nearest_neighbours
-from recordflow.llm.quality import fit_quality, score_quality
+from recordflow.llm.quality import features, fit_quality, score_quality
 from recordflow.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 
 
@@ -112,6 +112,24 @@ def test_insults_count_after_any_mark_or_white_space(spark, comments):
     assert quoted.weights == lexicon.weights
 
 
+def test_disguised_letters_and_invisible_characters_hide_no_insult(spark, comments):
+    lexicon = learn_lexicon(comments[:600])
+    forms = [
+        "nit\u200bwit", "nit\u00adwit", "\uff4e\uff49\uff54\uff57\uff49\uff54", "n\u00edtw\u00eft", "ni\u0336t\u0336wit",
+        "\U0001d427\U0001d422\U0001d42d\U0001d430\U0001d422\U0001d42d", "n\u0456\u0301twit", "nit\ufe0fwit",
+    ]
+    table = spark.createDataFrame([(f"what a {form} here",) for form in forms], "text string")
+    assert all(r.toxicity >= 0.5 for r in score_toxicity(table, lexicon).collect())
+
+
+def test_short_insults_count_as_whole_words_only(comments):
+    """The insult of three letters is made up for the test."""
+    lexicon = learn_lexicon([(text + (" zug" if label else ""), label) for text, label in comments[:600]])
+    automaton = lexicon.automaton()
+    assert lexicon.density("you zug!", automaton) > 0
+    assert lexicon.density("a zugma", automaton) == 0
+
+
 def test_exception_phrases_take_back_their_matches():
     lexicon = Lexicon({"trash": 2.0}, ["trash can"])
     automaton = lexicon.automaton()
@@ -135,6 +153,20 @@ def test_quality_model_separates_held_out_texts_and_takes_odd_ones(spark):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_quality_tells_texts_apart_by_their_words():
+    """Both kinds look alike; only some pairs of words give the poor ones away."""
+    pick = random.Random(6)
+    plain = ["".join(pick.choice("mnopqrstuv") for _ in range(6)) for _ in range(200)]
+    rows = []
+    for i in range(600):
+        own = [pick.choice(plain) for _ in range(30)]
+        own[10:12] = ["cheap", "pills"] if i % 3 == 0 else pick.choice([["cheap", "bread"], ["sleep", "pills"]])
+        rows.append((" ".join(own), int(i % 3 > 0)))
+    model = fit_quality(rows[:400])
+    right = [(model.score(model.margin(features(text))) >= 0.5) == label for text, label in rows[400:]]
+    assert sum(right) >= 0.95 * len(right)
+
+
 def test_classifiers_without_examples_of_both_kinds():
     assert learn_lexicon([("a b", 0)]).weights == {}
     assert fit_quality([("a b", 1)]).score(0.0) > 0.99
