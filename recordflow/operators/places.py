@@ -42,7 +42,8 @@ def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
-def _in_space(df: DataFrame) -> DataFrame:
+def in_space(df: DataFrame) -> DataFrame:
+    """Add each position's point on a sphere of radius 1: ``x``, ``y`` and ``z``."""
     lat, lon = F.radians("lat"), F.radians("lon")
     return df.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
 
@@ -78,12 +79,12 @@ def nearest_places(points: DataFrame, places: DataFrame, place_id: str) -> DataF
     one position are compared once, so a crowded position isn't more work.
     """
     known = places.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    spots = _in_space(
+    spots = in_space(
         known.groupBy(F.col("lat").alias("lat"), F.col("lon").alias("lon")).agg(F.min(place_id).alias("_place"))
     )
     open_points = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit((1 << 3 * HALVINGS[0]) - 1).cast("long")))
-    reached = _in_space(open_points.select("lat", "lon").distinct()).withColumn("cube", every)
+    reached = in_space(open_points.select("lat", "lon").distinct()).withColumn("cube", every)
     above = _cube(HALVINGS[0])
     for halvings in HALVINGS:
         extent = [f(axis).alias(f"{axis}_{end}") for axis in AXES for f, end in ((F.min, "low"), (F.max, "high"))]

@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.cells import current_cells, merge_cells, retain_versions
-from recordflow.operators.outcomes import REASON
+from recordflow.operators.cells import COORDINATE, current_cells, merge_cells, retain_versions, table_families
+from recordflow.operators.outcomes import REASON, divert, first_reason
 from recordflow.operators.records import decode_records, payload_cells
+from recordflow.operators.regions import in_regions, region_starts
 from recordflow.plans.records import TELEMETRY_TOPIC, VEHICLE_TABLE
-from recordflow.session import read_table, scratch_dir
+from recordflow.session import read_table, saved, scratch_dir
 from recordflow.streaming.published import publish
 
 
@@ -56,10 +57,38 @@ def cell_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_into(stored, incoming, "current_vehicle_cells", scratch_dir(spark, "current_cells"))
 
 
+def load_regions(cells: DataFrame, families: DataFrame, table_name: str, most: int, root: str) -> DataFrame:
+    """Load exported cells into a new table below ``root``, cut into at most ``most`` regions.
+
+    ``regions`` holds one file per region, its cells in order; ``splits`` the first row key
+    of each region; ``diverted`` the cells as they came, with those of undeclared families
+    and their reason apart. Repeated cells count once, and of several values at one version
+    the greatest stays. Choose ``most`` so that a region suits one task.
+    """
+    spark, root = cells.sparkSession, root.rstrip("/")
+    declared = F.broadcast(table_families(families, table_name).select(F.col("family").alias("_declared")))
+    tagged = cells.join(declared, F.col("family") == F.col("_declared"), "left").withColumn(
+        REASON, first_reason((F.col("row_key").isNull(), "no_row_key"), (F.col("_declared").isNull(), "undeclared_family"))
+    )
+    good, _ = divert(tagged.drop("_declared"), f"{root}/diverted")
+    distinct = saved(good.groupBy(*COORDINATE, "version").agg(F.max("value").alias("cell_value")), "distinct-cells")
+    starts = region_starts(distinct, most)
+    splits = spark.createDataFrame([*enumerate(starts, 1)], "region INT, first_row_key STRING")
+    splits.coalesce(1).write.parquet(f"{root}/splits")
+    placed = in_regions(distinct, starts)
+    placed.write.partitionBy("region").parquet(f"{root}/regions")
+    return spark.read.schema(placed.schema).parquet(f"{root}/regions")
+
+
+def cell_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the exported cells of ``vehicle_cells`` into a new table of at most 16 regions."""
+    cells, families = (read_table(spark, tables_dir, name) for name in ("stored_cells", "cell_families"))
+    loaded = load_regions(cells, families, VEHICLE_TABLE, 16, scratch_dir(spark, "loaded_cells"))
+    return loaded.select("region", "position", *COORDINATE, "version", "cell_value")
+
+
 def declared_table_families(families: DataFrame, table_name: str) -> dict[str, int]:
     """The declared families of a table with the versions each keeps."""
-    from recordflow.operators.cells import table_families
-
     rows = table_families(families, table_name).collect()
     return {r["family"]: int(r["max_versions"]) for r in rows}
 

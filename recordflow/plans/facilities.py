@@ -18,7 +18,9 @@ from recordflow.functions.text import (
 )
 from recordflow.operators import facilities as fac
 from recordflow.operators.outcomes import REASON, divert, first_reason
+from recordflow.operators.places import coordinate
 from recordflow.operators.profiles import distinct_approx
+from recordflow.operators.sites import group_sites
 from recordflow.session import read_table, scratch_dir
 from recordflow.sources.text import csv_records
 
@@ -214,3 +216,24 @@ def regional_totals_from_files(spark: SparkSession, path: str, prefix: str = fac
     from recordflow.sources.text import csv_scan
 
     return fac.regional_totals(csv_scan(spark, path), prefix, threshold)
+
+
+def facility_sites(spark: SparkSession, tables_dir: str, metres: float = 50) -> DataFrame:
+    """CCTV facilities of all exports, each with the first record of its site.
+
+    A site is what steps of at most ``metres`` connect, so a camera that is listed
+    twice counts once. Records without a valid position are left out.
+    """
+    fields = F.split(strip_trailing_cr("value"), "\t")
+    tabbed = tsv_lines(spark, tables_dir).select("line_id", F.get(fields, 10).alias("_c10"), F.get(fields, 11).alias("_c11"))
+    places = [
+        records.select(
+            F.lit(source).alias("source"), "line_id",
+            coordinate("_c10", 90).alias("lat"), coordinate("_c11", 180).alias("lon"),
+        )
+        for source, records in (("csv", facility_records(spark, tables_dir)), ("tsv", tabbed))
+    ]
+    grouped = group_sites(places[0].unionByName(places[1]), ["source", "line_id"], metres)
+    return grouped.select(
+        "source", "line_id", F.col("site.source").alias("site_source"), F.col("site.line_id").alias("site_line_id")
+    )
