@@ -18,10 +18,10 @@ from recordflow.llm.mixing import mix_sources
 from recordflow.llm.queries import TRAINING_ROWS
 from recordflow.llm.repeated_passages import remove_repeated_passages
 from recordflow.llm.similar_sets import similar_documents
-from recordflow.llm.texts import document_key, saved
+from recordflow.llm.texts import document_key
 from recordflow.llm.tokenizer import encode_texts
 from recordflow.llm.toxicity import learn_lexicon, score_toxicity
-from recordflow.session import read_table
+from recordflow.session import read_table, saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
