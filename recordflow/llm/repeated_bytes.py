@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.texts import (
-    PIECE_BYTES, covered, document_row, mix, row_groups, saved, sliding_min, starts_within, text_buffer, window_ids,
+    PIECE_BYTES, covered, document_row, mix, row_groups, sliding_min, starts_within, text_buffer, window_ids,
 )
+from recordflow.session import saved
 
 #: Length of the string by which a window is first compared.
 ANCHOR = 256

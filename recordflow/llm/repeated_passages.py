@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.texts import (
-    SILVER, Words, covered, document_row, row_groups, saved, starts_within, text_buffer, window_ids,
+    SILVER, Words, covered, document_row, row_groups, starts_within, text_buffer, window_ids,
 )
+from recordflow.session import saved
 
 #: A perfect difference set: every non-zero remainder by 31 is the difference of one pair.
 PERIOD = 31

@@ -29,8 +29,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.graphs import components
-from recordflow.llm.texts import GOLDEN, Words, mix, row_groups, saved, starts_within, text_buffer, window_ids
+from recordflow.llm.texts import GOLDEN, Words, mix, row_groups, starts_within, text_buffer, window_ids
+from recordflow.operators.graphs import components
+from recordflow.session import saved
 
 #: Bytes of text whose shingles are made at a time; they take up to 40 times as much memory.
 SET_BYTES = 1 << 18
