@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from recordflow.llm import exact_top as exact_top_module, nearest as nearest_module
 from recordflow.llm.exact_top import exact_top
 from recordflow.llm.nearest import nearest_neighbours
 from recordflow.llm.quality import features, fit_quality, score_quality
@@ -62,6 +63,26 @@ def test_queries_with_few_near_vectors_still_get_all_there_are(spark):
     assert {q: [i for i, _ in rows] for q, rows in got.items()} == {0: [2, 1], 1: [2, 0], 2: [0, 1]}
 
 
+def broadcast_rows(plan):
+    """The schemas of all tables that a plan collects and sends to every task."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return broadcast_rows(plan.initialPlan())
+    own = [plan.schema().simpleString()] if plan.nodeName() == "BroadcastExchange" else []
+    children = plan.children()
+    return own + [found for i in range(children.size()) for found in broadcast_rows(children.apply(i))]
+
+
+@pytest.mark.parametrize("search, module", [(nearest_neighbours, nearest_module), (exact_top, exact_top_module)])
+def test_vectors_are_never_sent_whole_to_every_task(spark, monkeypatch, search, module):
+    made, save = [], module.saved
+    monkeypatch.setattr(module, "saved", lambda df, name: made.append(df) or save(df, name))
+    rows = [(i, [i % 7 - 3, i % 5 - 2, 1]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    made.append(search(table, table.where("vec_id % 10 = 0"), 3))
+    sent = [kind for df in made for kind in broadcast_rows(df._jdf.queryExecution().executedPlan())]
+    assert sent and not [kind for kind in sent if "array<" in kind or "vec_id" in kind or "query_id" in kind]
+
+
 @pytest.mark.parametrize("search", [exact_top, nearest_neighbours])
 def test_a_longer_vector_changes_no_other_result(spark, search):
     pick = np.random.default_rng(9)
