@@ -1,8 +1,9 @@
 """Group places into sites: all that can be reached in short steps from one to the next.
 
-Space is cut into cubes so small that everything inside one belongs together. Only
-cubes within reach of each other are compared, position by position, and linked if
-a short enough step leads across. Linked cubes make up a site.
+Space is cut into cubes so small that everything inside one belongs together. Cubes
+are linked if a short enough step leads from a place in one to a place in the other.
+To find these steps, each place looks into all blocks of space within its reach. Blocks
+are wider than a step, so most places look into one or two. Linked cubes make up a site.
 """
 
 from __future__ import annotations
@@ -21,34 +22,44 @@ from recordflow.session import saved
 #: Shortest step in metres for which cubes can still be numbered in 64 bits.
 SHORTEST_STEP = 11
 
-#: Cubes within reach lie at most this many cubes away on each axis.
-REACH = 2
+#: Width of a block in which places are compared, in steps.
+BLOCK = 4
 
 
-def _cubes_per_axis(metres: float) -> tuple[float, int]:
-    """The side of a cube whose diagonal is just under ``metres``, and how many fit, with a margin."""
-    side = 0.999 * 2 * math.sin(metres / 1000 / EARTH_RADIUS_KM / 2) / math.sqrt(3)
-    return side, math.ceil(2 / side) + 2 * REACH + 1
+def _straight(metres: float) -> float:
+    """A distance over ground as a straight line through a sphere of radius 1."""
+    return 2 * math.sin(metres / 1000 / EARTH_RADIUS_KM / 2)
+
+
+def _numbered(steps: list[Column], side: float) -> Column:
+    """One number for a cube of width ``side``, given its place in the row of cubes on each axis."""
+    count = math.ceil(2 / side) + 3
+    return reduce(lambda number, step: number * count + step + 1, steps, F.lit(0).cast("long"))
 
 
 def _cube(metres: float) -> Column:
-    side, count = _cubes_per_axis(metres)
-    steps = [F.floor((F.col(axis) + 1) / side) + REACH for axis in AXES]
-    return reduce(lambda number, step: number * count + step, steps)
+    """The cube of a place, whose diagonal is just under ``metres``."""
+    side = 0.999 * _straight(metres) / math.sqrt(3)
+    return _numbered([F.floor((F.col(axis) + 1) / side) for axis in AXES], side)
+
+
+def _blocks(metres: float, reach: float) -> Column:
+    """The blocks of space that lie within ``reach`` of a place."""
+    side = BLOCK * _straight(metres)
+    ends = [[F.floor((F.col(axis) + 1 + way * reach) / side) for way in ((-1, 1) if reach else (0,))] for axis in AXES]
+    return F.array_distinct(F.array(*[_numbered(list(steps), side) for steps in product(*ends)]))
 
 
 def _links(spots: DataFrame, metres: float) -> DataFrame:
     """Pairs of cubes ``a, b`` with a step of at most ``metres`` between them."""
-    count = _cubes_per_axis(metres)[1]
-    around = [(x * count + y) * count + z for x, y, z in product(range(-REACH, REACH + 1), repeat=3)]
-    ahead = F.explode(F.array(*[F.lit(step).cast("long") for step in around if step > 0]))
-    cubes = spots.select("cube").distinct()
-    pairs = cubes.select(F.col("cube").alias("a"), ahead.alias("_step")).select("a", (F.col("a") + F.col("_step")).alias("b"))
-    pairs = pairs.join(cubes.withColumnRenamed("cube", "b"), "b", "left_semi")
-    one = spots.select(F.col("cube").alias("a"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
-    other = spots.withColumnRenamed("cube", "b")
+    spots = in_space(spots)
+    looking = spots.select(
+        F.explode(_blocks(metres, 1.001 * _straight(metres))).alias("block"),
+        F.col("cube").alias("a"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
+    )
+    found = spots.select(F.get(_blocks(metres, 0), F.lit(0)).alias("block"), F.col("cube").alias("b"), "lat", "lon")
     near = distance_km(F.col("_lat"), F.col("_lon"), F.col("lat"), F.col("lon")) <= metres / 1000
-    return pairs.join(one, "a").join(other, "b").where(near).select("a", "b").distinct()
+    return looking.join(found, "block").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def group_sites(places: DataFrame, place_id: list[str], metres: float) -> DataFrame:

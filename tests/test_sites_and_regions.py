@@ -7,7 +7,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from recordflow.operators import sites
 from recordflow.operators.regions import in_regions, region_starts
 from recordflow.operators.sites import group_sites
 from recordflow.plans.cells import load_regions
@@ -87,3 +89,11 @@ def test_loaded_regions_keep_splits_and_rejected_cells(spark, scratch):
 def test_a_table_without_cells_has_no_regions(spark, scratch):
     families = spark.createDataFrame([("t", "f", 3)], "table_name string, family string, max_versions int")
     assert load_regions(spark.createDataFrame([], CELL), families, "t", 3, scratch).collect() == []
+
+
+def test_a_place_looks_into_few_blocks(spark):
+    rows = [(i, 33 + i % 50 * 0.0137, 126 + i // 50 * 0.0171) for i in range(1000)]
+    places = sites.in_space(spark.createDataFrame(rows, "id int, lat double, lon double"))
+    blocks = places.select(F.size(sites._blocks(50, sites._straight(50))).alias("n")).agg(F.min("n"), F.avg("n"), F.max("n"))
+    least, mean, most = blocks.first()
+    assert least == 1 and mean < 4 and most <= 8
