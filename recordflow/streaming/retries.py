@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,19 +30,24 @@ HOUR = 3_600_000_000
 
 
 def _first_sent(limit: int):
-    """Go through a chain of equal records in offset order, and keep those that repeat no kept one."""
+    """Go through chains of equal records, each in the order it was sent, and keep those that repeat no kept one.
 
-    def first_sent(chain: pd.DataFrame) -> pd.DataFrame:
-        chain = chain.sort_values(["_new", "offset"])
+    Rows come chain by chain, the first of each with ``_nth`` 1. A chain may go on in the next batch of rows.
+    """
+
+    def first_sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: list[int] = []
-        chosen = []
-        for new, at in zip(chain["_new"], chain["_at"]):
-            near = bisect_left(kept, at - limit)
-            repeats = near < len(kept) and kept[near] <= at + limit
-            chosen.append(bool(new) and not repeats)
-            if not new or not repeats:
-                insort(kept, at)
-        return chain.loc[chosen, COLUMNS]
+        for rows in batches:
+            chosen = []
+            for nth, new, at in zip(rows["_nth"], rows["_new"], rows["_at"]):
+                if nth == 1:
+                    kept = []
+                near = bisect_left(kept, at - limit)
+                repeats = near < len(kept) and kept[near] <= at + limit
+                chosen.append(bool(new) and not repeats)
+                if not new or not repeats:
+                    insort(kept, at)
+            yield rows.loc[chosen, COLUMNS]
 
     return first_sent
 
@@ -53,8 +59,8 @@ def drop_retries(records: DataFrame, kept: DataFrame, limit: dt.timedelta = TIME
     their timestamps are at most ``limit`` apart. Rows of one position are one record; null only equals
     null. A dropped record makes no other one a retry.
 
-    Only chains of equal records, each within ``limit`` of the next, are looked at one by one.
-    A record on its own never leaves Spark's own operators.
+    Equal records, each within ``limit`` of the next, form a chain. Where a whole chain lies within
+    ``limit``, all of it repeats its first record. Only longer chains are looked at record by record.
     """
     micros = limit // dt.timedelta(microseconds=1)
     new = records.dropDuplicates(["topic", "partition", "offset"]).select(*COLUMNS, F.lit(1).alias("_new"))
@@ -62,10 +68,15 @@ def drop_retries(records: DataFrame, kept: DataFrame, limit: dt.timedelta = TIME
     by_time = Window.partitionBy(*SAME).orderBy("_at")
     breaks = (F.col("_at") - F.lag("_at").over(by_time) > micros).cast("int")
     chains = rows.withColumn("_break", breaks).withColumn("_chain", F.coalesce(F.sum("_break").over(by_time), F.lit(0)))
-    sized = chains.withColumn("_size", F.count("*").over(Window.partitionBy(*SAME, "_chain")))
-    alone = sized.where("_size = 1 AND _new = 1").select(*COLUMNS)
-    repeated = sized.where("_size > 1").select(*COLUMNS, "_new", "_at", "_chain")
-    return alone.unionByName(repeated.groupBy(*SAME, "_chain").applyInPandas(_first_sent(micros), SCHEMA))
+    chain = Window.partitionBy(*SAME, "_chain")
+    placed = chains.withColumns({
+        "_span": F.max("_at").over(chain) - F.min("_at").over(chain),
+        "_nth": F.row_number().over(chain.orderBy("_new", "offset")),
+    })
+    short = placed.where((F.col("_span") <= micros) & (F.col("_nth") == 1) & (F.col("_new") == 1)).select(*COLUMNS)
+    long = placed.where(F.col("_span") > micros).select(*COLUMNS, "_new", "_at", "_chain", "_nth")
+    in_order = long.repartition(*SAME, "_chain").sortWithinPartitions(*SAME, "_chain", "_nth")
+    return short.unionByName(in_order.mapInPandas(_first_sent(micros), SCHEMA))
 
 
 class RetryFilter:

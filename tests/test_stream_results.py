@@ -16,7 +16,7 @@ from recordflow.sources.replay import replay_options, replay_stream, start_offse
 from recordflow.sources.topics import TOPIC_SCHEMA
 from recordflow.streaming.parts import LatestNote, MergedParts, latest_values
 from recordflow.streaming.quantiles import SketchWriter, reading_quantiles
-from recordflow.streaming.retries import RetryFilter, retry_free_records
+from recordflow.streaming.retries import RetryFilter, drop_retries, retry_free_records
 from recordflow.streaming.runs import append_to_folder, await_bounded
 from recordflow.streaming.trips import TripWriter, vehicle_trips
 
@@ -182,3 +182,18 @@ def test_retries_are_dropped_whatever_the_batches(spark, scratch, batches):
     got = sorted((r.partition, r.offset) for r in retry_free_records(spark, path).collect())
     assert got == plain_first_sent(rows, 1 / 6)
     assert 0 < len(got) < len(set(rows))
+
+
+def test_equal_records_are_not_decided_group_by_group(spark, capsys):
+    """Records made up for the test: one long chain of equal ones, which goes on over several batches of rows."""
+    rows = [(0, i, i / 20, "same") for i in range(40)] + [(1, i, i // 2 * 5.0, f"pair {i // 2}") for i in range(20)]
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        left = drop_retries(records(spark, rows), records(spark, []))
+        got = sorted((r.partition, r.offset) for r in left.collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert got == plain_first_sent(rows, 1 / 6)
+    left.explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out
