@@ -4,8 +4,9 @@ Positions become points in space, where nearness is the same as on the sphere,
 and neither poles nor the 180th meridian need a rule of their own. Space is cut
 into cubes, these into smaller ones, and so on. The search goes from large to
 small cubes: of those it reaches, it keeps the ones that can hold a nearer place
-than the worst case of another. So a point meets a few cubes per level, however
-far the nearest place is and however crowded its surroundings are.
+than the worst case of another, or than one known from the start. So a point meets
+a few cubes per level, however far the nearest place is and however crowded its
+surroundings are.
 """
 
 from __future__ import annotations
@@ -59,14 +60,29 @@ def _total(parts: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, parts)
 
 
+def _within_reach(points: DataFrame, spots: DataFrame) -> DataFrame:
+    """Add ``_known`` to points: the squared distance of some place near by, null if none shares a cube with them.
+
+    One place stands for each cube, and a point looks at those of the large and small cubes that it lies in.
+    """
+    def in_cubes(df: DataFrame) -> DataFrame:
+        cubes = [F.struct(F.lit(halvings).alias("halvings"), _cube(halvings).alias("cube")) for halvings in HALVINGS]
+        return df.withColumn("_in", F.explode(F.array(*cubes)))
+
+    some = in_cubes(spots).groupBy("_in").agg(*[F.min_by(axis, "_place").alias(f"_{axis}") for axis in AXES])
+    away = _total([(F.col(axis) - F.col(f"_{axis}")) * (F.col(axis) - F.col(f"_{axis}")) for axis in AXES])
+    return in_cubes(points).join(some, "_in", "left").groupBy("lat", "lon", *AXES).agg(F.min(away).alias("_known"))
+
+
 def _nearest_cubes(reached: DataFrame) -> DataFrame:
-    """Drop cubes whose every place is farther than some place in another cube of the same point."""
+    """Drop cubes whose every place is farther than some place known or in another cube of the same point."""
     low = [F.greatest(F.col(f"{a}_low") - F.col(a), F.col(a) - F.col(f"{a}_high"), F.lit(0.0)) for a in AXES]
     high = [F.greatest(F.abs(F.col(a) - F.col(f"{a}_low")), F.abs(F.col(a) - F.col(f"{a}_high"))) for a in AXES]
     bounded = reached.withColumns({"_least": _total([d * d for d in low]), "_most": _total([d * d for d in high])})
+    bounded = bounded.where(F.col("_known").isNull() | (F.col("_least") <= F.col("_known") + SLACK))
     reach = F.min("_most").over(Window.partitionBy("lat", "lon"))
     return bounded.withColumn("_reach", reach).where(F.col("_least") <= F.col("_reach") + SLACK).select(
-        "lat", "lon", *AXES, "cube"
+        "lat", "lon", *AXES, "_known", "cube"
     )
 
 
@@ -84,7 +100,7 @@ def nearest_places(points: DataFrame, places: DataFrame, place_id: str) -> DataF
     )
     open_points = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit((1 << 3 * HALVINGS[0]) - 1).cast("long")))
-    reached = in_space(open_points.select("lat", "lon").distinct()).withColumn("cube", every)
+    reached = _within_reach(in_space(open_points.select("lat", "lon").distinct()), spots).withColumn("cube", every)
     above = _cube(HALVINGS[0])
     for halvings in HALVINGS:
         extent = [f(axis).alias(f"{axis}_{end}") for axis in AXES for f, end in ((F.min, "low"), (F.max, "high"))]

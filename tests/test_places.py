@@ -6,8 +6,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from recordflow.operators.places import nearest_places
+from recordflow.operators.places import _nearest_cubes, _within_reach, in_space, nearest_places
 
 SCHEMA = "id long, lat double, lon double"
 
@@ -59,3 +60,15 @@ def test_no_pair_of_all_rows_is_formed(spark, positions):
     points = spark.createDataFrame([(i, *p) for i, p in enumerate(positions[0])], SCHEMA)
     plan = nearest_places(points, points.withColumnRenamed("id", "place"), "place")._jdf.queryExecution().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_a_known_place_rules_out_cubes_farther_away(spark):
+    towns = [(i, 37.5 + i * 1e-4, 127.0) for i in range(40)] + [(100 + i, 35.1, 129.0 + i * 1e-4) for i in range(40)]
+    spots = in_space(spark.createDataFrame(towns, SCHEMA)).withColumnRenamed("id", "_place")
+    points = in_space(spark.createDataFrame([(37.5001, 127.0), (-20.0, 10.0)], "lat double, lon double"))
+    known = {row.lat: row["_known"] for row in _within_reach(points, spots).collect()}
+    assert known[-20.0] is None and known[37.5001] < 1e-6
+
+    far = {f"{axis}_{end}": F.col(axis) + 0.1 for axis in "xyz" for end in ("low", "high")}
+    reached = _within_reach(points, spots).withColumns(far | {"cube": F.lit(7)})
+    assert [row.lat for row in _nearest_cubes(reached).collect()] == [-20.0]
