@@ -73,7 +73,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, with an end id. A null text has only that."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_texts(docs, model).select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    return encode_texts(docs.select("doc_id", "source", "text"), model).select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from recordflow.llm.mixing import mix_sources, source_targets
 from recordflow.llm.repeated_bytes import remove_repeated_bytes
 from recordflow.llm.repeated_passages import COVER, PERIOD, remove_repeated_passages
 from recordflow.llm.similar_sets import similar_documents
+from recordflow.llm.texts import row_groups
 from recordflow.llm.tokenizer import PieceEncoder, encode_texts
 
 SCHEMA = "doc_id long, text string, source string, removed string, place int"
@@ -213,3 +215,10 @@ def test_rows_without_id_and_repeated_rows_are_kept(spark):
     got = sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_passages(docs).collect())
     assert got == [(0, 0), (0, 80), (1, 0), (1, 0)]
     assert Counter(r.component_id for r in similar_documents(docs).collect()) == {1: 3, None: 1}
+
+
+def test_a_batch_is_taken_in_small_pieces():
+    offsets = np.arange(0, 4 << 20, 2048)
+    sizes = [offsets[high] - offsets[low] for low, high in row_groups(offsets)]
+    assert sum(sizes) == offsets[-1]
+    assert max(sizes) <= 256 << 10
