@@ -2,14 +2,14 @@
 
 Two replay-safe patterns are used:
 
-* **Running aggregates** (``key_counts_stream``, ``regional_totals_stream``)
-  keep their state in Spark's state store and emit, per micro-batch, the
-  groups that changed (``update`` mode). The current result is the newest
-  update of every group.
+* **Running aggregates** (``key_counts_stream``) keep their state in Spark's
+  state store and emit, per micro-batch, the groups that changed (``update``
+  mode). The current result is the newest update of every group.
 * **Per-batch partial results** (``agency_counts_stream``,
-  ``cell_upsert_stream``) are computed inside ``foreachBatch`` without
-  state: each batch writes its partial counts or winning cells, and its
-  rejected rows with their reason.
+  ``regional_totals_stream``, ``cell_upsert_stream``) are computed inside
+  ``foreachBatch`` without a state store: each batch adds its partial counts,
+  totals or winning cells to those of the batches before it, and writes its
+  rejected rows, if it has any, with their reason.
 
 Updates and partial results are merged by key as they pile up, see
 ``parts``, so reading a result takes a few files after any number of batches.
@@ -64,7 +64,7 @@ def _key_counts(path: str) -> MergedParts:
 
 
 def _regional_totals(path: str) -> MergedParts:
-    return MergedParts(path, latest_values(["agency"], ["total"]))
+    return MergedParts(path, lambda parts: parts.groupBy("agency").agg(F.sum("total").alias("total")))
 
 
 def _line_counts(out_dir: str) -> MergedParts:
@@ -91,18 +91,34 @@ def key_counts_result(spark: SparkSession, updates_path: str) -> DataFrame:
     return _key_counts(updates_path).result(spark).drop("batch_id")
 
 
-def regional_totals_stream(spark: SparkSession, folder: str, updates_path: str, checkpoint: str, trigger: dict,
+class RegionalTotalsWriter:
+    """``foreachBatch``: add the camera totals of arrived export lines to the running totals."""
+
+    def __init__(self, totals_path: str, prefix: str, threshold: int):
+        self.totals_path = totals_path
+        self.prefix = prefix
+        self.threshold = threshold
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        kept = fac.threshold_filter(fac.prefix_filter(csv_records(batch), "_c2", self.prefix), "_c13", self.threshold)
+        totals = kept.groupBy(F.col("_c0").alias("agency")).agg(F.sum(lenient_int("_c4").cast("long")).alias("total"))
+        _regional_totals(self.totals_path).add(totals, batch_id)
+
+
+def regional_totals_stream(spark: SparkSession, folder: str, totals_path: str, checkpoint: str, trigger: dict,
                            prefix: str = fac.DEFAULT_PROVINCE, threshold: int = fac.DEFAULT_THRESHOLD,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running regional camera totals per agency over arriving CSV exports."""
-    records = csv_records(line_stream(spark, folder, max_files_per_trigger))
-    kept = fac.threshold_filter(fac.prefix_filter(records, "_c2", prefix), "_c13", threshold)
-    totals = kept.groupBy(F.col("_c0").alias("agency")).agg(F.sum(lenient_int("_c4").cast("long")).alias("total"))
-    return _start(totals, UpdateWriter(_regional_totals(updates_path)), checkpoint, trigger, "update")
+    """Running regional camera totals per agency over arriving CSV exports.
+
+    ``regional_totals_result`` gives the totals after any batch. They are kept as a few
+    small parts, since a state store would open and save all its partitions for every batch.
+    """
+    writer = RegionalTotalsWriter(totals_path, prefix, threshold)
+    return _start(line_stream(spark, folder, max_files_per_trigger), writer, checkpoint, trigger)
 
 
-def regional_totals_result(spark: SparkSession, updates_path: str) -> DataFrame:
-    return _regional_totals(updates_path).result(spark).drop("batch_id")
+def regional_totals_result(spark: SparkSession, totals_path: str) -> DataFrame:
+    return _regional_totals(totals_path).result(spark)
 
 
 def titles_stream(spark: SparkSession, folder: str, out_path: str, checkpoint: str, trigger: dict,

@@ -133,6 +133,21 @@ def test_running_regional_totals_equal_the_batch_totals(spark, scratch):
     assert got == want == {("A", 5), ("C", None), ("D, Inc", 4), (None, 1)}
 
 
+def test_regional_totals_run_on_after_a_restart_without_a_state_store(spark, scratch):
+    import test_operators as ops
+
+    folder, out, ck = (os.path.join(scratch, k) for k in ("watched", "out", "ck"))
+    for name in ("a.csv", "b.csv"):
+        _put(folder, name, ops.FACILITY_CSV)
+        await_bounded(agg.regional_totals_stream(spark, folder, out, ck, ONCE))
+    want = {("A", 10), ("C", None), ("D, Inc", 8), (None, 2)}
+    assert {tuple(r) for r in agg.regional_totals_result(spark, out).collect()} == want
+    assert not os.path.exists(os.path.join(ck, "state"))
+    again = spark.read.text(os.path.join(folder, "b.csv"))
+    agg.RegionalTotalsWriter(out, agg.fac.DEFAULT_PROVINCE, agg.fac.DEFAULT_THRESHOLD)(again, 1)
+    assert {tuple(r) for r in agg.regional_totals_result(spark, out).collect()} == want
+
+
 def test_every_line_of_files_with_special_names_is_read(spark, tmp_path):
     box = tmp_path / "inbox"
     box.mkdir()
