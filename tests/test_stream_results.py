@@ -68,6 +68,17 @@ def test_latest_values_follow_the_order_and_notes_keep_the_newest(spark, scratch
     assert [row.x for row in note.before(spark, 4)] == [30]
 
 
+def test_notes_are_written_without_python_workers(spark, scratch, monkeypatch):
+    def needs_worker(*args, **kwargs):
+        raise AssertionError("rows of Python objects pass through a Python worker")
+
+    monkeypatch.setattr(type(spark), "createDataFrame", needs_worker)
+    note = LatestNote(os.path.join(scratch, "notes"), "name STRING, at TIMESTAMP, n BIGINT")
+    at = dt.datetime(2026, 3, 1, 12, 30, 0, 123456)
+    note.write(spark, 7, [("a'b\\c", at, 1 << 40), (None, None, None)])
+    assert [tuple(row) for row in note.before(spark)] == [(7, "a'b\\c", at, 1 << 40), (7, None, None, None)]
+
+
 def plain_trips(rows):
     times = {}
     for _, _, at, value in rows:
